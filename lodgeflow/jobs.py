@@ -20,7 +20,10 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings as merge_feeds
 from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as normalize_hotel
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
-from lodgeflow.sources.tables import HOTEL, RESERVATIONS, read_hotel, read_reservations
+from lodgeflow.plans import drop_merge
+from lodgeflow.session import new_work_dir
+from lodgeflow.sources import drops as drops_src
+from lodgeflow.sources.tables import HOTEL, RESERVATIONS, read_drops, read_hotel, read_reservations
 
 log = logging.getLogger(__name__)
 
@@ -200,3 +203,32 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     hotel, reservations = _feeds(spark, data_dir)
     return FR.duplicate_row_report({HOTEL: hotel, RESERVATIONS: reservations})
+
+
+# ---------------------------------------------------------------- delivered files
+
+def feed_drop_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file parsed by its own header into text rows."""
+    return drops_src.feed_drop_csv_scan(read_drops(spark, data_dir))
+
+
+def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drops_src.feed_header_check(read_drops(spark, data_dir))
+
+
+def feed_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record that cannot become a booking, with its first failing check.
+
+    The rejected records are written to a quarantine table in a fresh work
+    folder and returned as read back.
+    """
+    out = new_work_dir(spark, "quarantine")
+    drop_merge.quarantine_rows(drops_src.checked_records(read_drops(spark, data_dir))) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def drop_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings from the delivered files, re-deliveries skipped, bad records quarantined."""
+    bookings, _ = drop_merge.merge_drop_files(spark, read_drops(spark, data_dir), new_work_dir(spark, "drops"))
+    return bookings
