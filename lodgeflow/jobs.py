@@ -20,7 +20,8 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings as merge_feeds
 from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as normalize_hotel
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
-from lodgeflow.plans import drop_merge
+from lodgeflow.plans import drop_merge, full_run
+from lodgeflow.sources import csv_files
 from lodgeflow.session import new_work_dir
 from lodgeflow.sources import drops as drops_src
 from lodgeflow.sources.tables import HOTEL, RESERVATIONS, read_drops, read_hotel, read_reservations
@@ -232,3 +233,35 @@ def drop_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings from the delivered files, re-deliveries skipped, bad records quarantined."""
     bookings, _ = drop_merge.merge_drop_files(spark, read_drops(spark, data_dir), new_work_dir(spark, "drops"))
     return bookings
+
+
+# ---------------------------------------------------------------- files in and out
+
+def bookings_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged bookings written as CSV with a header and read back by name."""
+    path = new_work_dir(spark, "bookings-csv")
+    csv_files.write_csv(load_bookings(spark, data_dir), path)
+    return csv_files.read_bookings_csv(spark, path)
+
+
+def bookings_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged bookings CSV read back by column position, ignoring its header names."""
+    path = new_work_dir(spark, "bookings-csv")
+    csv_files.write_csv(load_bookings(spark, data_dir), path)
+    return csv_files.read_bookings_positional(spark, path)
+
+
+def report_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue report written as one ordered tab-separated file, read back line by line."""
+    path = new_work_dir(spark, "report") + "/Price"
+    csv_files.write_report(R.revenue_report(load_bookings(spark, data_dir)), path,
+                           order=["revenue_rank"], fields=["period", "revenue"])
+    lines = csv_files.read_report(spark, path)
+    return lines.select("line_no", F.col("key").alias("period"), F.col("value").alias("revenue_text"))
+
+
+def merge_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run into a fresh output folder; returns both report files' lines."""
+    out = new_work_dir(spark, "run")
+    hotel, reservations = _feeds(spark, data_dir)
+    return full_run.run_merge_and_reports(spark, hotel, reservations, out + "/", out + "/merged")

@@ -72,11 +72,15 @@ def revenue_report(bookings: DataFrame) -> DataFrame:
     Equal revenues keep the text order of 'year-month number', so '2017-10'
     ranks before '2017-2'.
     """
+    return rank_revenue(monthly_revenue(bookings))
+
+
+def rank_revenue(monthly: DataFrame) -> DataFrame:
+    """Rank per-month revenue rows (year, month, revenue) into the revenue report."""
     w = Window.orderBy(F.desc("revenue"), text_period_key(YEAR, MONTH))
-    return (monthly_revenue(bookings)
-            .select(F.row_number().over(w).cast("int").alias("revenue_rank"),
-                    period_label(YEAR, MONTH).alias("period"),
-                    "revenue"))
+    return monthly.select(F.row_number().over(w).cast("int").alias("revenue_rank"),
+                          period_label(YEAR, MONTH).alias("period"),
+                          "revenue")
 
 
 def revenue_by_year(bookings: DataFrame) -> DataFrame:
@@ -212,7 +216,12 @@ def segment_ranking_per_month(bookings: DataFrame) -> DataFrame:
 
 def segment_report(bookings: DataFrame) -> DataFrame:
     """The most booked segment of each calendar month, January first."""
-    top = top_one(segment_counts(bookings), [MONTH], [F.desc("bookings"), F.col(SEGMENT)])
+    return top_segments(segment_counts(bookings))
+
+
+def top_segments(counts: DataFrame) -> DataFrame:
+    """From (month, segment, bookings) counts, each month's leader; ties to the smaller name."""
+    top = top_one(counts, [MONTH], [F.desc("bookings"), F.col(SEGMENT)])
     return top.select(MONTH, month_name(MONTH).alias("month_name"), SEGMENT)
 
 
