@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.operators import dedup
 from lodgeflow.operators.tables import union_by_name
 from lodgeflow.plans import feed_reports as FR
 from lodgeflow.plans import reports as R
@@ -265,3 +266,25 @@ def merge_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "run")
     hotel, reservations = _feeds(spark, data_dir)
     return full_run.run_merge_and_reports(spark, hotel, reservations, out + "/", out + "/merged")
+
+
+# ---------------------------------------------------------------- repeats and corrections
+
+def reservation_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered version of every reservation, merged into a table keyed by Booking_ID."""
+    target = new_work_dir(spark, "reservations-latest")
+    dedup.upsert_latest(spark, read_reservations(spark, data_dir), target, key="Booking_ID", order_col="landed_at")
+    return dedup.read_keyed_table(spark, target)
+
+
+def duplicate_free_bookings(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Bookings from the hotel feed without exact repeats and the latest version of each reservation."""
+    return merge_feeds(dedup.drop_exact_repeats(hotel),
+                       dedup.latest_per_key(reservations, "Booking_ID", "landed_at"))
+
+
+def bookings_deduplicated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged bookings after dropping exact repeats and superseded reservation versions."""
+    path = new_work_dir(spark, "bookings-dedup")
+    duplicate_free_bookings(*_feeds(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
