@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings as merge_feeds
 from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as normalize_hotel
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
-from lodgeflow.plans import drop_merge, full_run
+from lodgeflow.plans import drop_merge, estimates, full_run, models
 from lodgeflow.sources import csv_files
 from lodgeflow.session import new_work_dir
 from lodgeflow.sources import drops as drops_src
@@ -288,3 +289,47 @@ def bookings_deduplicated_merge(spark: SparkSession, data_dir: str) -> DataFrame
     path = new_work_dir(spark, "bookings-dedup")
     duplicate_free_bookings(*_feeds(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- estimates and models
+
+def approx_distinct_guests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_guests_by_month(read_hotel(spark, data_dir))
+
+
+def approx_rate_quantiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_rate_quantiles_by_segment(*_feeds(spark, data_dir))
+
+
+def approx_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_countries(read_hotel(spark, data_dir))
+
+
+def sampled_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sampled_monthly_revenue(load_bookings(spark, data_dir))
+
+
+def stay_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay profiles found by k-means over both feeds."""
+    return models.stay_profile_clusters(*_feeds(spark, data_dir))
+
+
+def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's non-canceled bookings per month from all past arrivals."""
+    return models.monthly_demand_forecast(load_bookings(spark, data_dir))
+
+
+def cancellation_classifier(spark: SparkSession, data_dir: str, train_through: int = 2023,
+                            score_year: int = 2024) -> DataFrame:
+    """Cancellation probability for each reservation arriving in ``score_year``.
+
+    The model learns from the latest version of each reservation arriving in
+    ``train_through`` or earlier, is saved to a fresh work folder, and is
+    loaded back from there to score; labels of scored rows are never read.
+    """
+    rows = models.reservation_features(
+        dedup.latest_per_key(read_reservations(spark, data_dir), "Booking_ID", "landed_at"))
+    model_path = new_work_dir(spark, "cancel-model")
+    models.fit_cancellation_model(rows.filter(F.col("arrival_year") <= train_through)).write().save(model_path)
+    scored = rows.filter(F.col("arrival_year") == score_year).drop("label")
+    return models.score_cancellations(PipelineModel.load(model_path), scored)
