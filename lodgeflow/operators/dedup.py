@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.session import ensure_checkpoint_dir
+from lodgeflow.sources.paths import path_exists
 
 BUCKET = "_key_bucket"
 
@@ -39,12 +40,6 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_latest(spark: SparkSession, updates: DataFrame, target_path: str, key: str,
                   order_col: str, buckets: int = 64) -> None:
     """Merge ``updates`` into the table at ``target_path``: per key, the newest row wins.
@@ -56,7 +51,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, target_path: str, key
     they overwrite the files they were read from.
     """
     latest = latest_per_key(updates, key, order_col).withColumn(BUCKET, key_bucket(key, buckets))
-    if _exists(spark, target_path):
+    if path_exists(spark, target_path):
         touched = latest.select(BUCKET).distinct()
         # at most ``buckets`` rows, so broadcasting them is bounded
         current = spark.read.parquet(target_path).join(F.broadcast(touched), BUCKET, "left_semi")

@@ -27,7 +27,8 @@ from lodgeflow.plans.reports import (
     top_segments,
 )
 from lodgeflow.schema import MONEY_SUM
-from lodgeflow.sources.csv_files import path_exists, read_bookings_csv, read_report, write_csv, write_report
+from lodgeflow.sources.csv_files import read_bookings_csv, read_report, write_csv, write_report
+from lodgeflow.sources.paths import path_exists
 
 log = logging.getLogger(__name__)
 

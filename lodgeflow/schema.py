@@ -60,3 +60,21 @@ NOT_CANCELED = "0"
 CANCELED = "1"
 
 FEED_NAMES = {"hotel": "hotel_booking", "reservations": "customer_reservations"}
+
+
+def _feed_table_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns + ["source_file"]]
+                        + [T.StructField("landed_at", T.TimestampType())])
+
+
+# The landed feed tables: every delivered cell as text, then the landing columns.
+HOTEL_TABLE_SCHEMA = _feed_table_schema(HOTEL_FEED_COLUMNS)
+RESERVATION_TABLE_SCHEMA = _feed_table_schema(RESERVATION_FEED_COLUMNS)
+# The delivery log: one row per delivered file with its whole text.
+DROPS_SCHEMA = T.StructType([
+    T.StructField("drop_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])

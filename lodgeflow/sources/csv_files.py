@@ -80,13 +80,6 @@ def read_bookings_positional(spark: SparkSession, path: str, has_header: bool =
                           multiLine=True, **READ_OPTIONS)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_report(df: DataFrame, path: str, order: list[str], fields: list[str]) -> None:
     """Write a small report as one headerless, tab-separated text file in ``order``.
 
