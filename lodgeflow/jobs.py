@@ -24,7 +24,10 @@ from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as n
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
 from lodgeflow.plans import drop_merge, estimates, full_run, models
 from lodgeflow.sources import csv_files
+from lodgeflow.functions.columns import month_number
+from lodgeflow.schema import MONEY_SUM
 from lodgeflow.session import new_work_dir
+from lodgeflow.sources.paths import path_exists
 from lodgeflow.sources import drops as drops_src
 from lodgeflow.sources.tables import HOTEL, RESERVATIONS, read_drops, read_hotel, read_reservations
 
@@ -42,17 +45,26 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- normalize and merge
 
+def write_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh work folder and return the table as read back."""
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def merge_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds normalized, priced, and appended by name into the bookings table."""
-    return load_bookings(spark, data_dir)
+    """Both feeds normalized, priced, and appended by name into the bookings table, which is written."""
+    return write_table(spark, load_bookings(spark, data_dir), "bookings")
 
 
 def normalize_hotel_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_hotel(read_hotel(spark, data_dir))
+    """The hotel feed as bookings rows, written as a table."""
+    return write_table(spark, normalize_hotel(read_hotel(spark, data_dir)), "hotel-bookings")
 
 
 def normalize_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_reservation_feed(read_reservations(spark, data_dir))
+    """The reservation feed as bookings rows, written as a table."""
+    return write_table(spark, normalize_reservation_feed(read_reservations(spark, data_dir)), "reservation-bookings")
 
 
 def raw_feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +80,34 @@ def negative_nights_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bookings reports
 
-def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.revenue_report(load_bookings(spark, data_dir))
+def revenue_report(spark: SparkSession, data_dir: str, output_prefix: str | None = None) -> DataFrame:
+    """Year-months ranked by revenue, written to ``output_prefix + 'Price'`` and read back.
+
+    The report file is headerless, tab-separated and in rank order; the job
+    fails if it exists. Without a prefix, a fresh work folder is used.
+    """
+    prefix = output_prefix if output_prefix is not None else new_work_dir(spark, "reports") + "/"
+    path = prefix + full_run.PRICE_REPORT
+    if path_exists(spark, path):
+        raise FileExistsError(f"report output already exists: {path}")
+    csv_files.write_report(R.revenue_report(load_bookings(spark, data_dir)), path,
+                           order=["revenue_rank"], fields=["period", "revenue"])
+    return csv_files.read_report(spark, path).select(
+        F.col("line_no").alias("revenue_rank"), F.col("key").alias("period"),
+        F.col("value").cast(MONEY_SUM).alias("revenue"))
 
 
-def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.segment_report(load_bookings(spark, data_dir))
+def segment_report(spark: SparkSession, data_dir: str, output_prefix: str | None = None) -> DataFrame:
+    """Each calendar month's top segment, written to ``output_prefix + 'MarketSegment'`` and read back."""
+    prefix = output_prefix if output_prefix is not None else new_work_dir(spark, "reports") + "/"
+    path = prefix + full_run.SEGMENT_REPORT
+    if path_exists(spark, path):
+        raise FileExistsError(f"report output already exists: {path}")
+    csv_files.write_report(R.segment_report(load_bookings(spark, data_dir)), path,
+                           order=["arrival_month"], fields=["month_name", "market_segment_type"])
+    return csv_files.read_report(spark, path).select(
+        month_number("key").alias("arrival_month"), F.col("key").alias("month_name"),
+        F.col("value").alias("market_segment_type"))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,3 +367,38 @@ def cancellation_classifier(spark: SparkSession, data_dir: str, train_through: i
     models.fit_cancellation_model(rows.filter(F.col("arrival_year") <= train_through)).write().save(model_path)
     scored = rows.filter(F.col("arrival_year") == score_year).drop("label")
     return models.score_cancellations(PipelineModel.load(model_path), scored)
+
+
+# ---------------------------------------------------------------- caller-defined reshaping
+
+def mutate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reshaping step applied to the hotel feed with functions a caller might pass.
+
+    Recodes the month name to its number and trims the segment name, derives
+    the stay price and the guest's mail domain (the latter through a vectorized
+    Python function, the way arbitrary Python logic plugs in), then prunes the
+    columns the caller does not want.
+    """
+    from lodgeflow.operators.tables import mutate_table as mutate
+    from lodgeflow.plans.feeds import stay_price_from_row
+
+    return mutate(
+        read_hotel(spark, data_dir),
+        changes={"arrival_month": month_number, "market_segment_type": F.trim},
+        merges={"price": stay_price_from_row, "guest_domain": lambda row: mail_domain(row["email"])},
+        prune=["hotel", "email", "avg_price_per_room", "arrival_date_week_number", "source_file"],
+    )
+
+
+def mail_domain(emails: F.Column) -> F.Column:
+    """The part of each address after its last '@', lower-cased; null when there is none.
+
+    A vectorized Python function: it receives whole Arrow batches as pandas
+    Series, not single rows.
+    """
+    @F.pandas_udf("string")
+    def domain(batch):
+        domains = batch.str.rpartition("@")[2].str.lower()
+        return domains.where(batch.str.contains("@", regex=False).fillna(False).astype(bool), None)
+
+    return domain(emails)

@@ -27,7 +27,8 @@ from lodgeflow.schema import (
 )
 
 
-def _price(row) -> F.Column:
+def stay_price_from_row(row) -> F.Column:
+    """The stay price of a feed row given as a mapping of column name to ``Column``."""
     return stay_price(
         parse_double(row["stays_in_weekend_nights"], "stays_in_weekend_nights"),
         parse_double(row["stays_in_week_nights"], "stays_in_week_nights"),
@@ -67,7 +68,7 @@ def normalize_hotel_bookings(hotel: DataFrame, keep: list[str] | None = None) ->
     return mutate_table(
         hotel,
         changes={"arrival_month": lambda c: month_number(c, "arrival_month")},
-        merges={"price": _price},
+        merges={"price": stay_price_from_row},
         prune=[c for c in HOTEL_DROPPED + LANDING_COLUMNS if c not in keep],
     ).transform(to_bookings_types, month_is_text=False, keep=keep)
 
@@ -78,7 +79,7 @@ def normalize_reservations(reservations: DataFrame, keep: list[str] | None = Non
     return mutate_table(
         reservations,
         changes={"booking_status": cancel_flag},
-        merges={"price": _price},
+        merges={"price": stay_price_from_row},
         prune=[c for c in RESERVATION_DROPPED + LANDING_COLUMNS if c not in keep],
     ).transform(to_bookings_types, month_is_text=True, keep=keep)
 

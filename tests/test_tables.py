@@ -46,3 +46,17 @@ def test_union_by_name_first_seen_order_and_nulls(spark):
     assert sorted(tuple(r) for r in u.collect()) == sorted([("1", "2", None), ("4", None, "3"), ("4", None, "3")])
     with pytest.raises(ValueError):
         union_by_name([a, spark.createDataFrame([("5",)], "X string")])
+
+
+def test_mutate_table_job_on_hotel_feed(spark):
+    from conftest import data_dir
+    from lodgeflow import jobs
+    from lodgeflow.sources.tables import read_hotel
+
+    folder = data_dir("odd")
+    out = jobs.mutate_table(spark, folder)
+    assert "email" not in out.columns and out.columns[-2:] == ["price", "guest_domain"]
+    raw = read_hotel(spark, folder).select("email").collect()
+    expected = [e.email.rpartition("@")[2].lower() if e.email and "@" in e.email else None for e in raw]
+    got = sorted((d is None, d or "") for d in (r.guest_domain for r in out.select("guest_domain").collect()))
+    assert got == sorted((d is None, d or "") for d in expected)
