@@ -212,6 +212,16 @@ def cancellation_by_lead_time_band(spark: SparkSession, data_dir: str) -> DataFr
     return FR.cancellation_by_lead_time_band(*_feeds(spark, data_dir))
 
 
+def revenue_by_lead_time_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What bookings made early or late are worth: revenue per lead time band."""
+    return FR.revenue_by_lead_time_band(*_feeds(spark, data_dir))
+
+
+def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which guest countries cancel most: hotel bookings and cancellations per country."""
+    return FR.cancellation_rate_by_country(read_hotel(spark, data_dir))
+
+
 def bookings_by_feed_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.bookings_by_feed_and_month(*_feeds(spark, data_dir))
 

@@ -233,3 +233,18 @@ def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
                      .select(F.lit(table_name).alias("table_name"), "row_count", "distinct_rows",
                              (F.col("row_count") - F.col("distinct_rows")).alias("surplus_rows")))
     return union_by_name(parts)
+
+
+def revenue_by_lead_time_band(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Revenue and priced non-canceled bookings per lead time band, both feeds together."""
+    rows = revenue_rows(bookings_with_feed(hotel, reservations, keep=["lead_time"]))
+    return (rows.groupBy(lead_band(F.col("lead_time")).alias("lead_band"))
+            .agg(F.sum("price").cast(MONEY_SUM).alias("revenue"), _count().alias("bookings"))
+            .withColumn("revenue_per_booking", F.col("revenue").cast("double") / F.col("bookings")))
+
+
+def cancellation_rate_by_country(hotel: DataFrame) -> DataFrame:
+    """Hotel bookings, cancellations ('1') and the cancellation rate per guest country (exact text)."""
+    return (hotel.groupBy("country")
+            .agg(_count().alias("bookings"), F.count_if(F.col("booking_status") == "1").alias("canceled"))
+            .withColumn("cancel_rate", F.col("canceled") / F.col("bookings")))
