@@ -222,6 +222,16 @@ def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFram
     return FR.cancellation_rate_by_country(read_hotel(spark, data_dir))
 
 
+def segment_mix_by_lead_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each folded segment within each lead time band, both feeds, every status."""
+    return FR.segment_mix_by_lead_band(*_feeds(spark, data_dir))
+
+
+def correction_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reservation revenue with every delivered version against the latest version only."""
+    return FR.correction_impact_report(read_reservations(spark, data_dir))
+
+
 def bookings_by_feed_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.bookings_by_feed_and_month(*_feeds(spark, data_dir))
 
@@ -263,6 +273,11 @@ def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops_src.feed_header_check(read_drops(spark, data_dir))
 
 
+def drop_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, days from the latest arrival date it lists to its landing day."""
+    return drops_src.drop_delivery_lag(read_drops(spark, data_dir))
+
+
 def feed_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record that cannot become a booking, with its first failing check.
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import fold_text, is_integer_text, parse_double, parse_int
+from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.tables import union_by_name
-from lodgeflow.plans.feeds import bookings_with_feed, normalize_hotel_bookings
+from lodgeflow.plans.feeds import bookings_with_feed, normalize_hotel_bookings, normalize_reservations
 from lodgeflow.plans.reports import MONTH, SEGMENT, YEAR, is_not_canceled, revenue_rows
 from lodgeflow.schema import MONEY_SUM
 
@@ -248,3 +249,50 @@ def cancellation_rate_by_country(hotel: DataFrame) -> DataFrame:
     return (hotel.groupBy("country")
             .agg(_count().alias("bookings"), F.count_if(F.col("booking_status") == "1").alias("canceled"))
             .withColumn("cancel_rate", F.col("canceled") / F.col("bookings")))
+
+
+def segment_mix_by_lead_band(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Share of each folded market segment among the bookings of each lead time band.
+
+    Both feeds, every status. Segments are folded (edge white space trimmed,
+    lower-cased) so spellings of one channel count together; a missing segment
+    is its own null group. The band totals are taken over the aggregated rows,
+    at most a few segments per band.
+    """
+    rows = union_by_name([hotel.select("lead_time", SEGMENT), reservations.select("lead_time", SEGMENT)])
+    counts = (rows.groupBy(lead_band(F.col("lead_time")).alias("lead_band"), fold_text(SEGMENT).alias("segment"))
+              .agg(_count().alias("bookings")))
+    band_total = F.sum("bookings").over(Window.partitionBy("lead_band"))
+    return (counts.withColumn("band_bookings", band_total)
+            .withColumn("share", F.col("bookings") / F.col("band_bookings")))
+
+
+def correction_impact_report(reservations: DataFrame) -> DataFrame:
+    """Per arrival year-month: reservation revenue as delivered against the latest versions only.
+
+    ``delivered_*`` counts every delivered reservation row, which is what a
+    plain merge adds up; ``latest_*`` keeps only the newest version of each
+    Booking_ID (greatest ``landed_at``), each version under its own arrival
+    month. Revenue is from non-canceled, positively priced rows. The newest
+    versions come from a partially aggregated ``max_by``, so a Booking_ID
+    delivered very many times is collapsed map-side; the two monthly
+    aggregates are small and meet in a full outer join.
+    """
+    def monthly(rows: DataFrame, prefix: str) -> DataFrame:
+        return (revenue_rows(normalize_reservations(rows)).groupBy(YEAR, MONTH)
+                .agg(F.sum("price").cast(MONEY_SUM).alias(f"{prefix}_revenue"),
+                     _count().alias(f"{prefix}_bookings")))
+
+    # only what pricing and the month need travels through the shuffle
+    used = ["Booking_ID", "landed_at", "booking_status", YEAR, MONTH,
+            "stays_in_weekend_nights", "stays_in_week_nights", "avg_price_per_room"]
+    delivered = monthly(reservations, "delivered")
+    latest = monthly(latest_per_key(reservations.select(*used), "Booking_ID", "landed_at"), "latest")
+    zero = F.lit(0).cast(MONEY_SUM)
+    d_rev, l_rev = F.coalesce("delivered_revenue", zero), F.coalesce("latest_revenue", zero)
+    return delivered.join(latest, [YEAR, MONTH], "full").select(
+        YEAR, MONTH,
+        d_rev.alias("delivered_revenue"), l_rev.alias("latest_revenue"),
+        (l_rev - d_rev).cast(MONEY_SUM).alias("revenue_change"),
+        F.coalesce("delivered_bookings", F.lit(0)).alias("delivered_bookings"),
+        F.coalesce("latest_bookings", F.lit(0)).alias("latest_bookings"))

@@ -142,3 +142,56 @@ def first_deliveries(drops: DataFrame) -> DataFrame:
     firsts = keyed.groupBy("file_name", "_digest", "_len").agg(F.min("drop_id").alias("drop_id"))
     return drops.join(firsts.select("drop_id"), "drop_id", "left_semi")
 
+
+
+def arrival_date(feed: Column, year: Column, month: Column, day: Column) -> Column:
+    """A record's arrival date from its text cells; null unless the parts form a real date.
+
+    Hotel files spell the month as an English name, other feeds as a number.
+    """
+    y = F.when(is_integer_text(year), year.try_cast("int"))
+    m = F.when(feed == "hotel", month_number_or_null(month)) \
+        .otherwise(F.when(is_integer_text(month), month.try_cast("int")))
+    d = F.when(is_integer_text(day), day.try_cast("int"))
+    month_days = F.when(y.between(1, 9999) & m.between(1, 12),
+                        F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
+    return F.when(d.between(F.lit(1), month_days), F.make_date(y, m, d))
+
+
+def drop_delivery_lag(drops: DataFrame) -> DataFrame:
+    """Per delivered file: the latest arrival date among its records and the days until it landed.
+
+    Every delivery counts, re-deliveries included. A record gives a date when
+    its cell count matches the header and its year, month and day cells form a
+    real date (``arrival_date_day_of_month`` in hotel files, ``arrival_date``
+    in reservation files); ``dated_records`` counts those. ``lag_days`` is the
+    landing day minus the latest arrival date, so a file delivered after every
+    stay it lists began has a positive lag. A file is one row of the log, so
+    the whole computation runs inside the row with array functions: no
+    explode and no shuffle.
+    """
+    recs = drops.select("drop_id", "feed", "file_name", "landed_at", split_records(F.col("body")).alias("_recs"))
+    split = recs.select(
+        "drop_id", "feed", "file_name", "landed_at",
+        split_cells(F.get(F.col("_recs"), 0)).alias("_header"),
+        F.transform(F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))), split_cells).alias("_rows"))
+    day_name = F.when(F.col("feed") == "hotel", F.lit("arrival_date_day_of_month")).otherwise(F.lit("arrival_date"))
+    header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
+    positions = split.select(
+        "drop_id", "feed", "file_name", "landed_at", "_rows", F.size(header).alias("_width"),
+        F.array_position(header, F.lit("arrival_year")).cast("int").alias("_y"),
+        F.array_position(header, F.lit("arrival_month")).cast("int").alias("_m"),
+        F.array_position(header, day_name).cast("int").alias("_d"))
+
+    def record_date(cells: Column) -> Column:
+        def at(pos: str) -> Column:
+            return F.get(cells, F.col(pos) - 1)
+        return F.when(F.size(cells) == F.col("_width"), arrival_date(F.col("feed"), at("_y"), at("_m"), at("_d")))
+
+    dated = positions.select("drop_id", "feed", "file_name", "landed_at",
+                             F.filter(F.transform("_rows", record_date), lambda x: x.isNotNull()).alias("_dates"))
+    latest = F.array_max("_dates")
+    return dated.select("drop_id", "feed", "file_name", "landed_at",
+                        F.size("_dates").alias("dated_records"),
+                        latest.alias("latest_arrival"),
+                        F.datediff(F.to_date("landed_at"), latest).alias("lag_days"))

@@ -93,3 +93,59 @@ def test_parser_round_trips_python_csv(spark, rows, crlf, blank_after):
     got = [(r.record_no, r.cells) for r in D.drop_records(df).orderBy("record_no").collect()]
     assert [c for _, c in got] == expected
     assert [n for n, _ in got] == list(range(1, len(expected) + 1))
+
+
+def _python_lag(d) -> tuple:
+    """Latest arrival date of one delivered file and its lag, by Python's csv and datetime."""
+    import datetime as dt
+    recs = [r for r in csv.reader(io.StringIO(d["body"], newline="")) if r != []]
+    header, rows = (recs[0], recs[1:]) if recs else ([], [])
+    day_col = "arrival_date_day_of_month" if d["feed"] == "hotel" else "arrival_date"
+    dates = []
+    for cells in rows:
+        if len(cells) != len(header):
+            continue
+        row = dict(zip(header, cells))
+        y, m, day = row.get("arrival_year"), row.get("arrival_month"), row.get(day_col)
+        month = (BF.MONTHS.index(m) + 1 if m in BF.MONTHS else None) if d["feed"] == "hotel" \
+            else (int(m) if BF.is_int(m) else None)
+        if not (BF.is_int(y) and BF.is_int(day) and month is not None):
+            continue
+        try:
+            dates.append(dt.date(int(y), month, int(day)))
+        except ValueError:
+            continue
+    latest = max(dates) if dates else None
+    lag = (d["landed_at"].date() - latest).days if latest else None
+    return len(dates), latest, lag
+
+
+def test_delivery_lag_matches_python(spark):
+    for name in ("odd", "sf0.001"):
+        drops = _drops(spark, name)
+        got = {r.drop_id: (r.dated_records, r.latest_arrival, r.lag_days)
+               for r in D.drop_delivery_lag(drops).collect()}
+        expected = {d.drop_id: _python_lag(d.asDict()) for d in drops.collect()}
+        assert got == expected
+        assert any(v[0] > 0 for v in got.values())
+
+
+def test_delivery_lag_on_invalid_dates(spark):
+    import datetime as dt
+    head = "arrival_year,arrival_month,arrival_date_day_of_month,x\n"
+    # made-up delivery log rows for the test: impossible dates, short rows, a header alone
+    rows = [
+        (1, "hotel", "a.csv", head + "2023,February,29,a\n2024,February,29,b\n2024,March,0,c\n"),
+        (2, "hotel", "b.csv", head + "2024,Mars,3,a\n2024,March,3\n\n2022,December,31,\"q,\"\n"),
+        (3, "reservations", "c.csv", "arrival_month,arrival_date,arrival_year\r\n13,1,2024\r\n2,30,2024\r\n"),
+        (4, "reservations", "d.csv", "arrival_year,arrival_month\n2024,5\n"),
+        (5, "hotel", "e.csv", head),
+        (6, "hotel", "f.csv", ""),
+    ]
+    landed = dt.datetime(2024, 3, 10, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([r + (landed,) for r in rows],
+                               "drop_id long, feed string, file_name string, body string, landed_at timestamp")
+    got = {r.drop_id: (r.dated_records, r.latest_arrival, r.lag_days)
+           for r in D.drop_delivery_lag(df).collect()}
+    assert got == {1: (1, dt.date(2024, 2, 29), 10), 2: (1, dt.date(2022, 12, 31), 435),
+                   3: (0, None, None), 4: (0, None, None), 5: (0, None, None), 6: (0, None, None)}
