@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import dedup
+from lodgeflow.operators.tables import derive_columns as derive
+from lodgeflow.operators.tables import prune_columns as prune
+from lodgeflow.operators.tables import recode_columns as recode
 from lodgeflow.operators.tables import union_by_name
 from lodgeflow.plans import feed_reports as FR
 from lodgeflow.plans import reports as R
@@ -24,9 +27,11 @@ from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as n
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
 from lodgeflow.plans import drop_merge, estimates, full_run, models
 from lodgeflow.sources import csv_files
-from lodgeflow.functions.columns import month_number
-from lodgeflow.schema import MONEY_SUM
-from lodgeflow.session import new_work_dir
+from lodgeflow.functions.columns import (cancel_flag, month_name, month_number, parse_double, parse_int,
+                                         period_label, round_cents)
+from lodgeflow.plans.feeds import stay_price_from_row
+from lodgeflow.schema import HOTEL_DROPPED, LANDING_COLUMNS, MONEY_SUM
+from lodgeflow.session import ensure_checkpoint_dir, new_work_dir
 from lodgeflow.sources.paths import path_exists
 from lodgeflow.sources import drops as drops_src
 from lodgeflow.sources.tables import HOTEL, RESERVATIONS, read_drops, read_hotel, read_reservations
@@ -386,8 +391,12 @@ def cancellation_classifier(spark: SparkSession, data_dir: str, train_through: i
     ``train_through`` or earlier, is saved to a fresh work folder, and is
     loaded back from there to score; labels of scored rows are never read.
     """
+    ensure_checkpoint_dir(spark)
+    # fitting passes over the rows several times (indexing, then each optimizer
+    # step) and scoring once more; the de-duplicated features are written once
+    # to the shared checkpoint folder instead of re-running the shuffle each time
     rows = models.reservation_features(
-        dedup.latest_per_key(read_reservations(spark, data_dir), "Booking_ID", "landed_at"))
+        dedup.latest_per_key(read_reservations(spark, data_dir), "Booking_ID", "landed_at")).checkpoint(eager=True)
     model_path = new_work_dir(spark, "cancel-model")
     models.fit_cancellation_model(rows.filter(F.col("arrival_year") <= train_through)).write().save(model_path)
     scored = rows.filter(F.col("arrival_year") == score_year).drop("label")
@@ -405,7 +414,6 @@ def mutate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     columns the caller does not want.
     """
     from lodgeflow.operators.tables import mutate_table as mutate
-    from lodgeflow.plans.feeds import stay_price_from_row
 
     return mutate(
         read_hotel(spark, data_dir),
@@ -427,3 +435,121 @@ def mail_domain(emails: F.Column) -> F.Column:
         return domains.where(batch.str.contains("@", regex=False).fillna(False).astype(bool), None)
 
     return domain(emails)
+
+
+# ---------------------------------------------------------------- single operators over whole tables
+#
+# Each building block of the merge and the two reports, run on its own over the
+# whole feed tables or the whole merged table, so every step can be checked and
+# timed apart from the jobs it is part of.
+
+def recode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel feed with its month names recoded to numbers in place; every other column unchanged."""
+    return recode(read_hotel(spark, data_dir), {"arrival_month": month_number})
+
+
+def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel feed with the stay price appended, computed from the row's own text cells."""
+    return derive(read_hotel(spark, data_dir), {"price": stay_price_from_row})
+
+
+def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel feed without the columns the merge drops; the rest keep their order."""
+    return prune(read_hotel(spark, data_dir), HOTEL_DROPPED + LANDING_COLUMNS)
+
+
+def filter_not_canceled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged bookings whose status is exactly '0'."""
+    return R.filter_not_canceled(load_bookings(spark, data_dir))
+
+
+def filter_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged bookings priced above zero (free, -1 and other negative prices left out)."""
+    return R.filter_positive_price(load_bookings(spark, data_dir))
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and priced non-canceled bookings per arrival year and month, unranked."""
+    return R.monthly_revenue(load_bookings(spark, data_dir))
+
+
+def top_segment_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calendar month's most booked segment with its count, years pooled; ties to the smaller name."""
+    counts = R.segment_counts(load_bookings(spark, data_dir))
+    return R.top_one(counts, [R.MONTH], [F.desc("bookings"), F.col(R.SEGMENT)])
+
+
+def revenue_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year-month ranked by revenue, as a table rather than a report file."""
+    return R.revenue_report(load_bookings(spark, data_dir)).orderBy("revenue_rank")
+
+
+def calendar_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's top segment in calendar order, January first, as a table rather than a report file."""
+    return R.segment_report(load_bookings(spark, data_dir)).orderBy(R.MONTH)
+
+
+def month_number_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hotel feed row's month name beside its number."""
+    return read_hotel(spark, data_dir).select(
+        "arrival_month", month_number(F.col("arrival_month")).alias("month_number"))
+
+
+def month_name_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking's month number beside its English name."""
+    return load_bookings(spark, data_dir).select(R.MONTH, month_name(F.col(R.MONTH)).alias("month_name"))
+
+
+def cancel_flag_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reservation's status text beside the bookings flag it becomes."""
+    return read_reservations(spark, data_dir).select(
+        "Booking_ID", "booking_status", cancel_flag(F.col("booking_status")).alias("cancel_flag"))
+
+
+def parse_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number cells the merge reads, parsed strictly, for every row of both feeds.
+
+    Year as a whole number; night counts and rate as finite doubles. Text that
+    is not such a number stops the job with a message naming the column.
+    """
+    def parsed(df: DataFrame, feed: str) -> DataFrame:
+        return df.select(
+            F.lit(feed).alias("feed"),
+            parse_int(F.col("arrival_year"), "arrival_year").alias("arrival_year"),
+            *[parse_double(F.col(c), c).alias(c)
+              for c in ("stays_in_weekend_nights", "stays_in_week_nights", "avg_price_per_room")])
+    hotel, reservations = _feeds(spark, data_dir)
+    return parsed(hotel, "hotel").unionByName(parsed(reservations, "reservations"))
+
+
+NIGHTS_AND_RATE = ["stays_in_weekend_nights", "stays_in_week_nights", "avg_price_per_room"]
+
+
+def _stay_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = union_by_name([
+        read_hotel(spark, data_dir).select(F.lit("hotel").alias("feed"), *NIGHTS_AND_RATE),
+        read_reservations(spark, data_dir).select(F.lit("reservations").alias("feed"), *NIGHTS_AND_RATE),
+    ])
+    row = {c: F.col(c) for c in NIGHTS_AND_RATE}
+    return rows.select("feed", *NIGHTS_AND_RATE, stay_price_from_row(row).alias("price"),
+                       (parse_double(F.col("avg_price_per_room"), "avg_price_per_room")
+                        * (parse_double(F.col("stays_in_week_nights"), "stays_in_week_nights")
+                           + parse_double(F.col("stays_in_weekend_nights"), "stays_in_weekend_nights")))
+                       .alias("amount"))
+
+
+def round_cents_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate times nights for every feed row, unrounded and rounded to cents half-even."""
+    amounts = _stay_amounts(spark, data_dir)
+    return amounts.select("feed", "amount", round_cents(F.col("amount")).alias("cents"))
+
+
+def stay_price_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row's night counts and rate text beside its stay price (-1 for negative nights)."""
+    return _stay_amounts(spark, data_dir).drop("amount")
+
+
+def period_label_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking's year and month beside its period label, such as '2016-July'."""
+    return load_bookings(spark, data_dir).select(
+        R.YEAR, R.MONTH, period_label(F.col(R.YEAR), F.col(R.MONTH)).alias("period"))

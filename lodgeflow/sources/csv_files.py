@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeflow.operators.tables import union_by_name
 from lodgeflow.schema import BOOKINGS_SCHEMA
 
 # On read, bare empty cells must map to null and quoted empty cells to empty
@@ -50,6 +51,13 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
                           multiLine=multi_line, **READ_OPTIONS)
 
 
+def read_feeds_csv(spark: SparkSession, hotel_path: str, reservation_path: str,
+                   multi_line: bool = True) -> DataFrame:
+    """Both delivered feeds read from CSV and appended by column name, hotel feed first; every cell text."""
+    return union_by_name([read_feed_csv(spark, hotel_path, multi_line),
+                          read_feed_csv(spark, reservation_path, multi_line)])
+
+
 def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write a table as CSV files with a header, replacing earlier output."""
     (df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
