@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are merged up to this size after each map stage, so
+    # the many small aggregations run as a few tasks while the wide shuffles
+    # (repeat checks, latest-version picks) keep reduce tasks near 128 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (running totals) lives in RocksDB on local disk, not on
