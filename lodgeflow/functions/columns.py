@@ -111,3 +111,17 @@ def text_period_key(year: Column | str, month: Column | str) -> Column:
 def fold_text(c: Column | str) -> Column:
     """Trim edge white space (Unicode rules), then lower-case."""
     return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
+
+
+def arrival_date(feed: Column, year: Column, month: Column, day: Column) -> Column:
+    """A record's arrival date from its text cells; null unless the parts form a real date.
+
+    Hotel rows and files spell the month as an English name, other feeds as a number.
+    """
+    y = F.when(is_integer_text(year), year.try_cast("int"))
+    m = F.when(feed == "hotel", month_number_or_null(month)) \
+        .otherwise(F.when(is_integer_text(month), month.try_cast("int")))
+    d = F.when(is_integer_text(day), day.try_cast("int"))
+    month_days = F.when(y.between(1, 9999) & m.between(1, 12),
+                        F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
+    return F.when(d.between(F.lit(1), month_days), F.make_date(y, m, d))

@@ -227,6 +227,11 @@ def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFram
     return FR.cancellation_rate_by_country(read_hotel(spark, data_dir))
 
 
+def guest_rebooking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival year, returning hotel guests' rebookings and the days since their previous arrival."""
+    return FR.guest_rebooking_gap(read_hotel(spark, data_dir))
+
+
 def segment_mix_by_lead_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each folded segment within each lead time band, both feeds, every status."""
     return FR.segment_mix_by_lead_band(*_feeds(spark, data_dir))

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.columns import fold_text, is_integer_text, parse_double, parse_int
+from lodgeflow.functions.columns import arrival_date, fold_text, is_integer_text, parse_double, parse_int
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.tables import union_by_name
 from lodgeflow.plans.feeds import bookings_with_feed, normalize_hotel_bookings, normalize_reservations
@@ -179,9 +179,12 @@ def rate_outlier_rows(hotel: DataFrame, reservations: DataFrame, factor: float =
             .select("feed", SEGMENT, "rate", "group_median", "source_file"))
 
 
-def group_lower_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact lower median (position ceil(n/2) ascending) of ``value`` per group."""
-    counts = df.groupBy(*keys, value).agg(_count().alias("_c"))
+def group_lower_median(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
+    """Exact lower median (position ceil(n/2) ascending) of ``value`` per group.
+
+    With ``weight``, each row stands for that many occurrences of its value.
+    """
+    counts = df.groupBy(*keys, value).agg((F.sum(weight) if weight else _count()).alias("_c"))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
@@ -296,3 +299,41 @@ def correction_impact_report(reservations: DataFrame) -> DataFrame:
         (l_rev - d_rev).cast(MONEY_SUM).alias("revenue_change"),
         F.coalesce("delivered_bookings", F.lit(0)).alias("delivered_bookings"),
         F.coalesce("latest_bookings", F.lit(0)).alias("latest_bookings"))
+
+
+def guest_rebooking_gap(hotel: DataFrame) -> DataFrame:
+    """Per arrival year: rebookings of returning hotel guests and the days since their previous arrival.
+
+    A rebooking is every booking of a guest address after its first, in
+    arrival date order; its gap is the days since the guest's previous arrival
+    (0 for another booking on the same day), and it counts in its own arrival
+    year. Rows without an address or a real arrival date are left out.
+    ``guests`` counts the addresses with a rebooking that year and
+    ``median_gap_days`` is the exact lower median gap.
+
+    A guest's bookings are first counted per distinct arrival date (map-side
+    combined), so even an address holding a large share of all rows becomes at
+    most one row per calendar day before the window that finds each previous
+    arrival; the median comes from counts per distinct gap the same way.
+    """
+    dated = hotel.select("email", arrival_date(F.lit("hotel"), F.col("arrival_year"), F.col("arrival_month"),
+                                               F.col("arrival_date_day_of_month")).alias("_date"))
+    per_day = (dated.filter(F.col("email").isNotNull() & F.col("_date").isNotNull())
+               .groupBy("email", "_date").agg(_count().alias("_n")))
+    gap = F.datediff("_date", F.lag("_date").over(Window.partitionBy("email").orderBy("_date")))
+    days = per_day.select("email", "_date", "_n", gap.alias("_gap"))
+    # the first booking of a day waits ``_gap`` days (none on the guest's first
+    # day); each further booking of that day waits 0 days
+    entries = F.filter(F.array(F.struct(F.col("_gap").alias("gap_days"), F.lit(1).cast("bigint").alias("w")),
+                               F.struct(F.lit(0).alias("gap_days"), (F.col("_n") - 1).alias("w"))),
+                       lambda e: e["gap_days"].isNotNull() & (e["w"] > 0))
+    gaps = (days.select(F.year("_date").alias(YEAR), "email", F.explode(entries).alias("_e"))
+            .select(YEAR, "email", "_e.gap_days", "_e.w"))
+    summary = gaps.groupBy(YEAR).agg(
+        F.sum("w").alias("rebookings"),
+        F.count_distinct("email").alias("guests"),
+        F.sum(F.when(F.col("gap_days") == 0, F.col("w")).otherwise(F.lit(0))).alias("same_day_rebookings"),
+        (F.sum(F.col("gap_days") * F.col("w")) / F.sum("w")).alias("mean_gap_days"))
+    medians = group_lower_median(gaps, [YEAR], "gap_days", weight="w").withColumnRenamed(
+        "group_median", "median_gap_days")
+    return summary.join(medians, YEAR)

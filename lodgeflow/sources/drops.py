@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.columns import is_finite_number_text, is_integer_text, month_number_or_null
+from lodgeflow.functions.columns import arrival_date, is_finite_number_text, is_integer_text, month_number_or_null
 from lodgeflow.schema import HOTEL_FEED_COLUMNS, RESERVATION_FEED_COLUMNS
 
 # A quoted field (doubled quotes inside) or a plain field.
@@ -144,20 +144,6 @@ def first_deliveries(drops: DataFrame) -> DataFrame:
 
 
 
-def arrival_date(feed: Column, year: Column, month: Column, day: Column) -> Column:
-    """A record's arrival date from its text cells; null unless the parts form a real date.
-
-    Hotel files spell the month as an English name, other feeds as a number.
-    """
-    y = F.when(is_integer_text(year), year.try_cast("int"))
-    m = F.when(feed == "hotel", month_number_or_null(month)) \
-        .otherwise(F.when(is_integer_text(month), month.try_cast("int")))
-    d = F.when(is_integer_text(day), day.try_cast("int"))
-    month_days = F.when(y.between(1, 9999) & m.between(1, 12),
-                        F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
-    return F.when(d.between(F.lit(1), month_days), F.make_date(y, m, d))
-
-
 def drop_delivery_lag(drops: DataFrame) -> DataFrame:
     """Per delivered file: the latest arrival date among its records and the days until it landed.
 

@@ -1,4 +1,4 @@
-"""Learned jobs judged on held-out data."""
+"""Learned jobs measured on held-out data."""
 
 from __future__ import annotations
 
