@@ -232,6 +232,11 @@ def guest_rebooking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.guest_rebooking_gap(read_hotel(spark, data_dir))
 
 
+def revenue_by_landing_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per feed by how many days after the arrival month ended the rows landed."""
+    return FR.revenue_by_landing_delay_band(*_feeds(spark, data_dir))
+
+
 def segment_mix_by_lead_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each folded segment within each lead time band, both feeds, every status."""
     return FR.segment_mix_by_lead_band(*_feeds(spark, data_dir))

@@ -121,15 +121,28 @@ def segment_name_variants(hotel: DataFrame, reservations: DataFrame) -> DataFram
     return per_variant.withColumn("_n", spellings).filter(F.col("_n") > 1).drop("_n")
 
 
-def late_landing_audit(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Rows that landed at or after the first instant (UTC) of the month after their arrival month."""
-    rows = bookings_with_feed(hotel, reservations, keep=["landed_at"])
+def days_landed_late() -> Column:
+    """Whole days between the first instant (UTC) after the arrival month and ``landed_at``.
+
+    0 for a row landing on the first day after its arrival month; null for a
+    row that landed before its arrival month ended.
+    """
     next_month = F.make_timestamp(
         F.when(F.col(MONTH) == 12, F.col(YEAR) + 1).otherwise(F.col(YEAR)),
         F.when(F.col(MONTH) == 12, F.lit(1)).otherwise(F.col(MONTH) + 1),
         F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late_us = F.unix_micros("landed_at") - F.unix_micros(next_month)
-    days_late = F.when(late_us >= 0, F.floor(late_us / F.lit(86_400_000_000)).cast("int"))
+    return F.when(late_us >= 0, F.floor(late_us / F.lit(86_400_000_000)).cast("int"))
+
+
+# Landing delay bands: (last day late included, label); earlier landings are 'on_time'.
+DELAY_BANDS = [(6, "0-6"), (29, "7-29"), (89, "30-89")]
+
+
+def late_landing_audit(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Rows that landed at or after the first instant (UTC) of the month after their arrival month."""
+    rows = bookings_with_feed(hotel, reservations, keep=["landed_at"])
+    days_late = days_landed_late()
     return (rows.groupBy("feed", YEAR, MONTH)
             .agg(_count().alias("rows"), F.count(days_late).alias("late_rows"),
                  F.max(days_late).alias("max_days_late")))
@@ -337,3 +350,20 @@ def guest_rebooking_gap(hotel: DataFrame) -> DataFrame:
     medians = group_lower_median(gaps, [YEAR], "gap_days", weight="w").withColumnRenamed(
         "group_median", "median_gap_days")
     return summary.join(medians, YEAR)
+
+
+def revenue_by_landing_delay_band(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Revenue of non-canceled, positively priced bookings by how late after their arrival month they landed.
+
+    Per feed and band: 'on_time' rows landed before their arrival month ended;
+    the others by whole days since the month ended ('0-6', '7-29', '30-89',
+    '90+'). Late revenue is what a report run at month end has not yet seen.
+    """
+    late = days_landed_late()
+    band = F.when(late.isNull(), F.lit("on_time"))
+    for last, label in DELAY_BANDS:
+        band = band.when(late <= last, F.lit(label))
+    band = band.otherwise(F.lit("90+"))
+    rows = revenue_rows(bookings_with_feed(hotel, reservations, keep=["landed_at"]))
+    return (rows.groupBy("feed", band.alias("delay_band"))
+            .agg(F.sum("price").cast(MONEY_SUM).alias("revenue"), _count().alias("bookings")))
