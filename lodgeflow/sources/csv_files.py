@@ -41,11 +41,14 @@ READ_OPTIONS = {
 }
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A delivered feed file (or folder) with a header; every cell is text.
 
-    ``multi_line`` reads quoted cells holding line breaks, at the cost of one
-    task per file instead of one per split.
+    Files are read whole by default, so quoted cells holding line breaks stay
+    one cell; parallelism then comes from the number of files (``write_csv``
+    bounds each file's size). ``multi_line=False`` splits large files across
+    tasks, but only for files known to hold no line breaks inside cells: a line
+    reader would cut such a record into several rows without any error.
     """
     return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False,
                           multiLine=multi_line, **READ_OPTIONS)
