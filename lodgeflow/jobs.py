@@ -354,8 +354,11 @@ def reservation_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_free_bookings(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
     """Bookings from the hotel feed without exact repeats and the latest version of each reservation."""
+    # the latest-version pick shuffles whole rows, so only what the merge reads goes in
+    used = ["Booking_ID", "landed_at", "booking_status", "arrival_year", "arrival_month",
+            "stays_in_weekend_nights", "stays_in_week_nights", "market_segment_type", "avg_price_per_room"]
     return merge_feeds(dedup.drop_exact_repeats(hotel),
-                       dedup.latest_per_key(reservations, "Booking_ID", "landed_at"))
+                       dedup.latest_per_key(reservations.select(*used), "Booking_ID", "landed_at"))
 
 
 def bookings_deduplicated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
