@@ -25,6 +25,12 @@ RECOMMENDED_CONF = {
     # (repeat checks, latest-version picks) keep reduce tasks near 128 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # The parse-and-price expressions make large generated methods. The JVM
+    # does not JIT-compile a method above 8000 bytes of bytecode, so such a
+    # whole-stage method would run interpreted; at this limit Spark compiles
+    # those stages per operator instead (measured: the monthly revenue
+    # aggregation over the merged feeds runs about twice as fast).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (running totals) lives in RocksDB on local disk, not on
