@@ -18,7 +18,7 @@ from lodgeflow.functions.columns import arrival_date, fold_text, is_integer_text
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.tables import union_by_name
 from lodgeflow.plans.feeds import bookings_with_feed, normalize_hotel_bookings, normalize_reservations
-from lodgeflow.plans.reports import MONTH, SEGMENT, YEAR, is_not_canceled, revenue_rows
+from lodgeflow.plans.reports import MONTH, SEGMENT, YEAR, is_not_canceled, revenue_by
 from lodgeflow.schema import MONEY_SUM
 
 HOTEL_FEED, RESERVATION_FEED = "hotel", "reservations"
@@ -71,8 +71,7 @@ def repeat_guest_share(hotel: DataFrame) -> DataFrame:
 
 def revenue_by_hotel(hotel: DataFrame) -> DataFrame:
     """Revenue and priced non-canceled bookings per hotel name (exact text)."""
-    rows = revenue_rows(normalize_hotel_bookings(hotel, keep=["hotel"]))
-    return rows.groupBy("hotel").agg(F.sum("price").cast(MONEY_SUM).alias("revenue"), _count().alias("bookings"))
+    return revenue_by(normalize_hotel_bookings(hotel, keep=["hotel"]), "hotel")
 
 
 def weekly_arrivals(hotel: DataFrame) -> DataFrame:
@@ -254,9 +253,8 @@ def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def revenue_by_lead_time_band(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
     """Revenue and priced non-canceled bookings per lead time band, both feeds together."""
-    rows = revenue_rows(bookings_with_feed(hotel, reservations, keep=["lead_time"]))
-    return (rows.groupBy(lead_band(F.col("lead_time")).alias("lead_band"))
-            .agg(F.sum("price").cast(MONEY_SUM).alias("revenue"), _count().alias("bookings"))
+    rows = bookings_with_feed(hotel, reservations, keep=["lead_time"])
+    return (revenue_by(rows, lead_band(F.col("lead_time")).alias("lead_band"))
             .withColumn("revenue_per_booking", F.col("revenue").cast("double") / F.col("bookings")))
 
 
@@ -295,9 +293,8 @@ def correction_impact_report(reservations: DataFrame) -> DataFrame:
     aggregates are small and meet in a full outer join.
     """
     def monthly(rows: DataFrame, prefix: str) -> DataFrame:
-        return (revenue_rows(normalize_reservations(rows)).groupBy(YEAR, MONTH)
-                .agg(F.sum("price").cast(MONEY_SUM).alias(f"{prefix}_revenue"),
-                     _count().alias(f"{prefix}_bookings")))
+        return (revenue_by(normalize_reservations(rows), YEAR, MONTH)
+                .withColumnsRenamed({"revenue": f"{prefix}_revenue", "bookings": f"{prefix}_bookings"}))
 
     # only what pricing and the month need travels through the shuffle
     used = ["Booking_ID", "landed_at", "booking_status", YEAR, MONTH,
@@ -364,6 +361,4 @@ def revenue_by_landing_delay_band(hotel: DataFrame, reservations: DataFrame) ->
     for last, label in DELAY_BANDS:
         band = band.when(late <= last, F.lit(label))
     band = band.otherwise(F.lit("90+"))
-    rows = revenue_rows(bookings_with_feed(hotel, reservations, keep=["landed_at"]))
-    return (rows.groupBy("feed", band.alias("delay_band"))
-            .agg(F.sum("price").cast(MONEY_SUM).alias("revenue"), _count().alias("bookings")))
+    return revenue_by(bookings_with_feed(hotel, reservations, keep=["landed_at"]), "feed", band.alias("delay_band"))

@@ -53,6 +53,22 @@ def _revenue(col: str = "price") -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
 
+def revenue_by(bookings: DataFrame, *keys: str | Column) -> DataFrame:
+    """Revenue and priced bookings per ``keys`` over non-canceled rows priced above zero.
+
+    The same as grouping ``revenue_rows``, but the positive-price test sits in
+    the aggregate instead of a filter: a filter on ``price`` is pushed below
+    the projection that computes the price and so prices every row twice,
+    while the status filter alone is cheap and reaches the scan. Groups
+    without a priced row are dropped, exactly as if the rows had been filtered.
+    """
+    priced = has_positive_price()
+    return (bookings.filter(is_not_canceled()).groupBy(*keys)
+            .agg(F.sum(F.when(priced, F.col("price"))).cast(MONEY_SUM).alias("revenue"),
+                 F.count_if(priced).alias("bookings"))
+            .filter(F.col("bookings") > 0))
+
+
 def _rate(num: str, den: str) -> Column:
     return (F.col(num).cast("double") / F.col(den).cast("double")).alias("cancel_rate")
 
@@ -61,9 +77,7 @@ def _rate(num: str, den: str) -> Column:
 
 def monthly_revenue(bookings: DataFrame) -> DataFrame:
     """Revenue and priced bookings per arrival year and month."""
-    return (revenue_rows(bookings)
-            .groupBy(YEAR, MONTH)
-            .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("bookings")))
+    return revenue_by(bookings, YEAR, MONTH)
 
 
 def revenue_report(bookings: DataFrame) -> DataFrame:
@@ -84,8 +98,7 @@ def rank_revenue(monthly: DataFrame) -> DataFrame:
 
 
 def revenue_by_year(bookings: DataFrame) -> DataFrame:
-    return (revenue_rows(bookings).groupBy(YEAR)
-            .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("bookings")))
+    return revenue_by(bookings, YEAR)
 
 
 def revenue_rank_within_year(bookings: DataFrame) -> DataFrame:
@@ -122,13 +135,11 @@ def months_without_revenue(bookings: DataFrame) -> DataFrame:
 
 
 def revenue_by_month_and_segment(bookings: DataFrame) -> DataFrame:
-    return (revenue_rows(bookings).groupBy(YEAR, MONTH, SEGMENT)
-            .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("bookings")))
+    return revenue_by(bookings, YEAR, MONTH, SEGMENT)
 
 
 def revenue_by_country(bookings: DataFrame) -> DataFrame:
-    return (revenue_rows(bookings).groupBy("country")
-            .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("bookings")))
+    return revenue_by(bookings, "country")
 
 
 def segment_revenue_share_by_year(bookings: DataFrame) -> DataFrame:
