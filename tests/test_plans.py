@@ -84,3 +84,22 @@ def test_union_counts_add_up_and_revenue_sums_to_kept_prices(spark):
         kept = R.revenue_rows(bookings).agg(F.sum("price")).first()[0] or Decimal(0)
         reported = R.revenue_report(bookings).agg(F.sum("revenue")).first()[0] or Decimal(0)
         assert kept == reported
+
+
+def test_revenue_groups_without_priced_rows_are_left_out(spark):
+    # made-up bookings for the test: May has only free, -1 priced or canceled rows
+    rows = [("0", 2024, 4, 1.0, 2.0, "Online", None, Decimal("300.00")),
+            ("0", 2024, 4, 1.0, 1.0, "Online", None, Decimal("0.00")),
+            ("0", 2024, 5, 0.0, 2.0, "Direct", None, Decimal("0.00")),
+            ("0", 2024, 5, -1.0, 2.0, "Direct", None, Decimal("-1.00")),
+            ("1", 2024, 5, 1.0, 2.0, "Direct", None, Decimal("120.00")),
+            ("0", 2024, 6, 1.0, 0.0, None, None, Decimal("0.01"))]
+    bookings = spark.createDataFrame(rows, "booking_status string, arrival_year int, arrival_month int, "
+                                           "stays_in_weekend_nights double, stays_in_week_nights double, "
+                                           "market_segment_type string, country string, price decimal(18,2)")
+    got = {(r.arrival_month, r.revenue, r.bookings) for r in R.monthly_revenue(bookings).collect()}
+    assert got == {(4, Decimal("300.00"), 1), (6, Decimal("0.01"), 1)}
+    by_filter = {(r.arrival_month, r.revenue, r.bookings) for r in
+                 R.revenue_rows(bookings).groupBy(R.MONTH).agg(F.sum("price").alias("revenue"),
+                                                               F.count(F.lit(1)).alias("bookings")).collect()}
+    assert got == by_filter
