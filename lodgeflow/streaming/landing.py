@@ -37,13 +37,12 @@ from lodgeflow.plans.reports import (
     has_segment,
     is_not_canceled,
     rank_revenue,
-    revenue_rows,
+    revenue_by,
 )
 from lodgeflow.schema import (
     BOOKINGS_COLUMNS,
     DROPS_SCHEMA,
     HOTEL_TABLE_SCHEMA,
-    MONEY_SUM,
     RESERVATION_TABLE_SCHEMA,
 )
 from lodgeflow.session import ensure_checkpoint_dir
@@ -141,8 +140,7 @@ def start_quarantine(drops: DataFrame, table: str, checkpoint: str, trigger: Tri
 def start_revenue_report(hotel: DataFrame, reservations: DataFrame, report: str, checkpoint: str,
                          trigger: Trigger | None = None) -> StreamingQuery:
     """Keep revenue per year-month as state; publish the ranked revenue report after each batch."""
-    totals = (revenue_rows(streaming_bookings(hotel, reservations)).groupBy(YEAR, MONTH)
-              .agg(F.sum("price").cast(MONEY_SUM).alias("revenue")))
+    totals = revenue_by(streaming_bookings(hotel, reservations), YEAR, MONTH).select(YEAR, MONTH, "revenue")
     return _snapshot_query(totals, report, checkpoint, trigger or run_once(), finish=rank_revenue)
 
 
@@ -167,9 +165,8 @@ def start_landing_counts(hotel: DataFrame, reservations: DataFrame, report: str,
 def start_revenue_by_landing_day(hotel: DataFrame, reservations: DataFrame, report: str, checkpoint: str,
                                  trigger: Trigger | None = None) -> StreamingQuery:
     """Revenue and priced bookings per UTC landing date; publish after each batch."""
-    rows = revenue_rows(streaming_bookings(hotel, reservations, keep=["landed_at"]))
-    totals = rows.groupBy(utc_date("landed_at").alias("landing_date")).agg(
-        F.sum("price").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("bookings"))
+    rows = streaming_bookings(hotel, reservations, keep=["landed_at"])
+    totals = revenue_by(rows, utc_date("landed_at").alias("landing_date"))
     return _snapshot_query(totals, report, checkpoint, trigger or run_once())
 
 
