@@ -145,22 +145,24 @@ def revenue_by_country(bookings: DataFrame) -> DataFrame:
 def segment_revenue_share_by_year(bookings: DataFrame) -> DataFrame:
     """Each segment's share of its year's revenue."""
     w = Window.partitionBy(YEAR)
-    return (revenue_rows(bookings).groupBy(YEAR, SEGMENT).agg(_revenue().alias("revenue"))
+    return (revenue_by(bookings, YEAR, SEGMENT).select(YEAR, SEGMENT, "revenue")
             .withColumn("share", F.col("revenue").cast("double") / F.sum("revenue").over(w).cast("double")))
 
 
 def top_segment_by_revenue_per_month(bookings: DataFrame) -> DataFrame:
     """Segment with the most revenue per calendar month, years pooled; ties to the smaller name."""
-    agg = (revenue_rows(bookings).filter(has_segment())
-           .groupBy(MONTH, SEGMENT).agg(_revenue().alias("revenue")))
+    agg = revenue_by(bookings.filter(has_segment()), MONTH, SEGMENT).select(MONTH, SEGMENT, "revenue")
     return top_one(agg, [MONTH], [F.desc("revenue"), F.col(SEGMENT)]).select(MONTH, SEGMENT, "revenue")
 
 
 def average_nightly_rate_by_month(bookings: DataFrame) -> DataFrame:
     """Revenue per occupied night for each year-month."""
     nights = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
-    return (revenue_rows(bookings).groupBy(YEAR, MONTH)
-            .agg(_revenue().alias("revenue"), F.sum(nights).alias("nights"))
+    priced = has_positive_price()
+    return (bookings.filter(is_not_canceled()).groupBy(YEAR, MONTH)
+            .agg(F.sum(F.when(priced, F.col("price"))).cast(MONEY_SUM).alias("revenue"),
+                 F.sum(F.when(priced, nights)).alias("nights"), F.count_if(priced).alias("_priced"))
+            .filter(F.col("_priced") > 0).drop("_priced")
             .withColumn("adr", F.col("revenue").cast("double") / F.col("nights")))
 
 
