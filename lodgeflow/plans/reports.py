@@ -49,10 +49,6 @@ def revenue_rows(bookings: DataFrame) -> DataFrame:
     return bookings.filter(is_not_canceled() & has_positive_price())
 
 
-def _revenue(col: str = "price") -> Column:
-    return F.sum(col).cast(MONEY_SUM)
-
-
 def revenue_by(bookings: DataFrame, *keys: str | Column) -> DataFrame:
     """Revenue and priced bookings per ``keys`` over non-canceled rows priced above zero.
 
