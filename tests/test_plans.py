@@ -103,3 +103,9 @@ def test_revenue_groups_without_priced_rows_are_left_out(spark):
                  R.revenue_rows(bookings).groupBy(R.MONTH).agg(F.sum("price").alias("revenue"),
                                                                F.count(F.lit(1)).alias("bookings")).collect()}
     assert got == by_filter
+
+
+def test_revenue_report_prices_each_row_once(spark, capsys):
+    """Cent rounding appears once per feed: no price filter copied below the pricing projection."""
+    plan = _plan(R.revenue_report(jobs.load_bookings(spark, data_dir("sf0.001"))), capsys)
+    assert plan.count("format_number(") == 2
