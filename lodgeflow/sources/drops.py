@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import arrival_date, is_finite_number_text, is_integer_text, month_number_or_null
 from lodgeflow.schema import HOTEL_FEED_COLUMNS, RESERVATION_FEED_COLUMNS
+from lodgeflow.session import ensure_checkpoint_dir
 
 # A quoted field (doubled quotes inside) or a plain field.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -129,18 +130,29 @@ def checked_records(drops: DataFrame) -> DataFrame:
     return drop_records(drops).withColumn("reason", rejection_reason())
 
 
-def first_deliveries(drops: DataFrame) -> DataFrame:
+# First-delivery ids are broadcast to every task (8 bytes each, about 160 MB at
+# this count) when there are at most this many; beyond it they are shuffled.
+BROADCAST_ID_LIMIT = 20_000_000
+
+
+def first_deliveries(drops: DataFrame, broadcast_id_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
     """Drops that are not re-deliveries of an earlier file (same file name and body, smaller drop_id).
 
     Bodies are compared through a SHA-256 digest plus their length, so only a
-    narrow (id, name, digest) table is shuffled to find the earliest drop of
-    each file; the bodies themselves never move. The kept ids are semi-joined
-    back, broadcast by adaptive execution while they are small.
+    narrow (name, digest, length, id) table is shuffled to find the earliest
+    drop of each file. The kept ids are written once to the shared checkpoint
+    folder and counted; up to ``broadcast_id_limit`` of them are broadcast for
+    the semi join, so the file bodies never move through a shuffle. Beyond the
+    limit the join shuffles both sides, with the same result.
     """
+    ensure_checkpoint_dir(drops.sparkSession)
     keyed = drops.select("drop_id", "file_name", F.sha2(F.col("body"), 256).alias("_digest"),
                          F.length("body").alias("_len"))
-    firsts = keyed.groupBy("file_name", "_digest", "_len").agg(F.min("drop_id").alias("drop_id"))
-    return drops.join(firsts.select("drop_id"), "drop_id", "left_semi")
+    firsts = (keyed.groupBy("file_name", "_digest", "_len").agg(F.min("drop_id").alias("drop_id"))
+              .select("drop_id").checkpoint(eager=True))
+    if firsts.count() <= broadcast_id_limit:
+        firsts = F.broadcast(firsts)
+    return drops.join(firsts, "drop_id", "left_semi")
 
 
 

@@ -149,3 +149,18 @@ def test_delivery_lag_on_invalid_dates(spark):
            for r in D.drop_delivery_lag(df).collect()}
     assert got == {1: (1, dt.date(2024, 2, 29), 10), 2: (1, dt.date(2022, 12, 31), 435),
                    3: (0, None, None), 4: (0, None, None), 5: (0, None, None), 6: (0, None, None)}
+
+
+def test_first_deliveries_same_with_or_without_broadcast(spark, capsys):
+    drops = _drops(spark)
+    # a copy of every file landing again later under new delivery ids
+    again = drops.withColumn("drop_id", F.col("drop_id") + 1_000_000)
+    log = drops.unionByName(again)
+    broadcast = D.first_deliveries(log)
+    shuffled = D.first_deliveries(log, broadcast_id_limit=0)
+    ids = {r.drop_id for r in broadcast.select("drop_id").collect()}
+    assert ids == {r.drop_id for r in shuffled.select("drop_id").collect()}
+    assert ids == {r.drop_id for r in drops.select("drop_id").collect()}
+    capsys.readouterr()
+    broadcast.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
