@@ -210,32 +210,29 @@ def group_lower_median(df: DataFrame, keys: list[str], value: str, weight: str |
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, null cells, empty texts and distinct non-null values.
 
-    Null and empty counts come from one aggregation per table. Distinct values
-    come from unpivoting to (column, value) pairs and de-duplicating them, so no
-    column's values are ever gathered in one place.
+    One scan per table: every row is unpivoted to (column, value) pairs, the
+    pairs are counted (combined map-side, so a value repeated in a third of
+    the rows is one pair per task), and each column's figures are sums over
+    its pairs. No column's values are ever gathered in one place.
     """
     parts = []
     for table_name, df in tables.items():
-        text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-        aggs = [_count().alias("rows")]
-        for c in df.columns:
-            aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"n::{c}"))
-            empty = F.count_if(F.col(f"`{c}`") == "") if c in text_cols else F.lit(0).cast("bigint")
-            aggs.append(empty.alias(f"e::{c}"))
-        wide = df.agg(*aggs)
-        stacked = F.stack(F.lit(len(df.columns)), *[x for c in df.columns for x in
-                                                     (F.lit(c), F.col(f"`n::{c}`"), F.col(f"`e::{c}`"))])
-        counts = wide.select("rows", stacked.alias("column_name", "null_cells", "empty_cells"))
         long = df.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])))
         long = long.select(F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.col("pos") + 1)
                            .alias("column_name"), F.col("col").alias("value"))
-        distinct = (long.filter(F.col("value").isNotNull()).distinct()
-                    .groupBy("column_name").agg(_count().alias("distinct_values")))
+        pairs = long.groupBy("column_name", "value").agg(_count().alias("_n"))
+        value = F.col("value")
+        per_column = pairs.groupBy("column_name").agg(
+            F.sum("_n").alias("rows"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("_n"))), F.lit(0)).alias("null_cells"),
+            F.coalesce(F.sum(F.when(value == "", F.col("_n"))), F.lit(0)).alias("empty_cells"),
+            F.count_if(value.isNotNull()).alias("distinct_values"))
+        # a table without rows still lists its columns, with zero counts
         names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        distinct = names.join(distinct, "column_name", "left").na.fill(0, ["distinct_values"])
-        parts.append(counts.join(distinct, "column_name").select(
-            F.lit(table_name).alias("table_name"), "column_name", "rows",
-            "null_cells", "empty_cells", "distinct_values"))
+        profile = names.join(per_column, "column_name", "left").na.fill(
+            0, ["rows", "null_cells", "empty_cells", "distinct_values"])
+        parts.append(profile.select(F.lit(table_name).alias("table_name"), "column_name", "rows",
+                                    "null_cells", "empty_cells", "distinct_values"))
     return union_by_name(parts)
 
 
