@@ -109,6 +109,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((total[ends] - total[starts]) * down[starts] + length * np.uint64(0xD6E8FEB86659FD93))
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
+
+
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of a byte array."""
     return span_hashes(_BYTE_VALUES[data], starts, ends)
