@@ -7,12 +7,19 @@ and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodgeflow.llm import decontamination, mixing, simhash, token_files
+from lodgeflow.llm import decontamination, language, mixing, simhash, token_files
 from lodgeflow.llm.queries import default_tokenizer, table
 from lodgeflow.session import new_work_dir
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without a language: those without any letter."""
+    unknown = language.document_languages(docs).where(F.col("lang_pred") == language.UNKNOWN)
+    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = simhash.simhash_groups(docs)
@@ -39,6 +46,7 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 STAGES = [
+    ("language identification", drop_unknown_languages),
     ("near duplicates", drop_copies),
     ("benchmark decontamination", drop_benchmark_text),
     ("source mixing", mix_sources),

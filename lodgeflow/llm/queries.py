@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import decontamination, mixing, simhash, token_files
+from lodgeflow.llm import (
+    byte_repeats, decontamination, embeddings, katz, language, mixing, page_text, shared_passages, simhash, token_files,
+)
 from lodgeflow.session import new_work_dir
 
 
@@ -27,12 +29,33 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.simhash_groups(table(spark, data_dir, "documents"))
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte passages that occurred before."""
+    found = byte_repeats.remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links and group of every vector."""
+    return embeddings.embedding_groups(table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the training mix takes of every document."""
     plan = mixing.mix_plan(table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", F.get("due", F.lit(0)).alias("first_due"))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language.document_languages(table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat a benchmark passage."""
     found = decontamination.find_benchmark_text(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -40,6 +63,17 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                         decontamination.items_digest().alias("items_sha256"), "contaminated")
 
 
+def shared_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the word passages that occur anywhere else."""
+    found = shared_passages.remove_shared_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a backoff model of the corpus."""
+    return katz.document_scores(table(spark, data_dir, "documents"))
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as read back from the token-id files written from them."""
     path = new_work_dir(spark, "token-ids")
