@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.repeats import Search, covered, groups_whole, numbered, repeated_runs, with_lists
 from lodgeflow.llm.suffixes import equal_windows
-from lodgeflow.llm.text import byte_values, pieces
+from lodgeflow.llm.text import byte_values, pieces, span_hashes
 
 # So many bytes of text, with the groups that end in them, are sorted together.
 BATCH_BYTES = 2 << 20
@@ -42,12 +42,35 @@ def text_slices(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
                                              names=[c.split()[0] for c in SLICES.split(", ")])
 
 
-def repeats_by_suffix(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def worth_sorting(data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, window: int, seed: int) -> np.ndarray:
+    """Slices that agree with another, or another place of their own, beyond the seed.
+
+    A window reaches at least half its other bytes beyond the seed on one side, so slices without
+    such company on either side can't share one.
+    """
+    half = (window - seed + 1) // 2
+    values, at = byte_values(data), np.arange(len(data) - seed + 1)
+    owner = np.searchsorted(bounds, at, side="right") - 1
+    at = at[(span_hashes(values, at, at + seed).view(np.int64) == anchors[owner]) & (at + seed <= bounds[owner + 1])]
+    owner, found = np.searchsorted(bounds, at, side="right") - 1, np.zeros(len(anchors), dtype=bool)
+    for low, high in ((at - half, at + seed), (at, at + seed + half)):
+        inside = (low >= bounds[owner]) & (high <= bounds[owner + 1])
+        _, back, count = np.unique(span_hashes(values, low[inside], high[inside]), return_inverse=True, return_counts=True)
+        found[owner[inside][count[back] > 1]] = True
+    return found
+
+
+def repeats_by_suffix(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Windows of the slices that are equal to an earlier one, as runs; slices come sorted by anchor."""
     for table in groups_whole(batches, BATCH_BYTES // (2 * window)):
         rows, starts = table.column(1).to_numpy(), table.column(2).to_numpy().astype(np.int64)
         column = table.column(3).combine_chunks()
         _, _, data, bounds = next(iter(pieces(column, 1 << 62)))
+        useful = worth_sorting(data, bounds, table.column(0).to_numpy(), window, seed)
+        if not useful.any():
+            continue
+        rows, starts = rows[useful], starts[useful]
+        _, _, data, bounds = next(iter(pieces(column.filter(pa.array(useful)), 1 << 62)))
         string, offset, kind = equal_windows(data, bounds, window)
         row, start = rows[string], starts[string] + offset
         order = np.lexsort((start, row, kind))
@@ -89,7 +112,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     slices = (with_lists(rows.select("row", "text"), found.where("open"), "inner")
               .mapInArrow(lambda b: text_slices(b, window), SLICES))
     sorted_out = (slices.repartition("anchor").sortWithinPartitions("anchor")
-                  .mapInArrow(lambda b: repeats_by_suffix(b, window), REPEATS))
+                  .mapInArrow(lambda b: repeats_by_suffix(b, window, seed), REPEATS))
     repeats = found.where("not open").select("row", "start", "n", "anchor").union(sorted_out)
     return (with_lists(rows, repeats, "left").select("id", "text", "spans")
             .mapInArrow(lambda b: without_repeats(b, window), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

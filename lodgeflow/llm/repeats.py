@@ -71,7 +71,7 @@ def runs_of(values: np.ndarray, bounds: np.ndarray, search: Search) -> tuple[np.
     first = np.flatnonzero(new)
     # Long runs, as in a text of one letter, are cut so that runs stay short.
     place = np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
-    first = np.flatnonzero(place % (2 * width) == 0)
+    first = np.flatnonzero(place % width == 0)
     n = np.diff(np.append(first, len(starts)))
     begin, anchor, doc = starts[first], anchor[first], doc[first]
     content = span_hashes(values, begin, begin + n + window - 1)

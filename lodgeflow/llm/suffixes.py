@@ -12,18 +12,25 @@ from __future__ import annotations
 
 import numpy as np
 
-LONGEST = np.iinfo(np.int16).max
 
-
-def last_first(transform: np.ndarray, strings: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The transform's places sorted by symbol, and where the suffix one symbol longer stands for each place.
-
-    Places with the symbol ``end`` have no longer suffix; theirs is beyond the others.
-    """
-    order = np.argsort(transform, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(strings, strings + len(order))
-    return order, place
+class Uses:
+    """Where each symbol stands in a transform, which tells where the suffix one symbol longer stands."""
+
+    def __init__(self, transform: np.ndarray):
+        self.order = np.argsort(transform, kind="stable").astype(np.int32)
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(transform, minlength=int(np.iinfo(transform.dtype).max) + 1))])
+
+    def rank(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The rank of each place among all, sorted by symbol and then by place."""
+        found = np.empty(len(place), np.int64)
+        by_symbol = np.argsort(symbols, kind="stable")
+        ends = np.cumsum(np.bincount(symbols))
+        for symbol, end in enumerate(ends.tolist()):
+            own = by_symbol[ends[symbol - 1] if symbol else 0:end]
+            if len(own):
+                low, high = self.first[symbol], self.first[symbol + 1]
+                found[own] = low + np.searchsorted(self.order[low:high], place[own].astype(np.int32))
+        return found
 
 
 def range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -31,7 +38,12 @@ def range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
     by_low = np.argsort(low, kind="stable")
     bounds = np.stack([low[by_low], high[by_low]], axis=1).ravel()
     found = np.empty(len(low), values.dtype)
-    found[by_low] = np.minimum.reduceat(np.append(values, LONGEST), bounds)[::2] if len(low) else 0
+    if len(low):
+        # Only the last pair can reach the end of the values, which is no valid start.
+        found[by_low] = np.minimum.reduceat(values, np.where(bounds < len(values), bounds, len(values) - 1))[::2]
+        last = high[by_low] == len(values)
+        for k in by_low[last]:
+            found[k] = values[low[k]:].min()
     return found
 
 
@@ -58,12 +70,11 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     for column in range(1, int(lengths.max(initial=0)) + 1):
         growing = lengths[strings] >= column
         strings, place = strings[growing], place[growing]
-        order, longer = last_first(transform, n, end)
-        new = longer[place]
+        own, uses = transform[place], Uses(transform)
+        order, rank = uses.order, uses.rank(own, place)
+        new = n + rank
         # Neighbours in sorted order that begin with the same symbol come from neighbouring uses of that symbol.
-        rank = new - n
         before, after = order[np.maximum(rank - 1, 0)], order[np.minimum(rank + 1, len(order) - 1)]
-        own = transform[place]
         joined_before = (rank > 0) & (transform[before] == own)
         joined_after = (rank + 1 < len(order)) & (transform[after] == own)
         with_before, with_after = np.zeros(len(new), np.int16), np.zeros(len(new), np.int16)
@@ -91,7 +102,8 @@ def equal_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np
     n, lengths = len(bounds) - 1, np.diff(bounds)
     transform, common = sorted_suffixes(data, bounds)
     classes = np.cumsum(common < window)
-    _, longer = last_first(transform, n, int(np.iinfo(transform.dtype).max))
+    longer = np.empty(len(transform), np.int32)
+    longer[Uses(transform).order] = np.arange(n, n + len(transform))
     strings, place = np.arange(n), np.arange(n)
     found = []
     for length in range(1, int(lengths.max(initial=0)) + 1):
