@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from lodgeflow.schema import CANCELED, MONEY, MONTHS, NOT_CANCELED
 
 # A whole number written in plain digits, optionally signed ("7", "07", "-1").
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number in plain or exponent notation ("2", "2.0", "-1.00", ".5", "1e3").
 # Words such as "nan" or "inf" are not numbers here.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -92,10 +92,14 @@ def round_cents(x: Column | str) -> Column:
 
 
 def stay_price(weekend: Column | str, week: Column | str, rate: Column | str) -> Column:
-    """Rate times nights, rounded to cents; -1 when either night count is negative."""
+    """Rate times nights, rounded to cents; -1 when either night count is negative.
+
+    The rate comes first in the product, so a rate that fails to parse stops the
+    job even where the nights are negative.
+    """
     weekend, week, rate = _col(weekend), _col(week), _col(rate)
-    raw = F.when((weekend >= 0) & (week >= 0), rate * (week + weekend)).otherwise(F.lit(-1.0))
-    return round_cents(raw)
+    nights = F.when((weekend >= 0) & (week >= 0), week + weekend)
+    return round_cents(F.coalesce(rate * nights, F.lit(-1.0)))
 
 
 def period_label(year: Column | str, month: Column | str) -> Column:
@@ -113,6 +117,11 @@ def fold_text(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")))
+
+
 def arrival_date(feed: Column, year: Column, month: Column, day: Column) -> Column:
     """A record's arrival date from its text cells; null unless the parts form a real date.
 

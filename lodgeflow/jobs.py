@@ -25,13 +25,13 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings as merge_feeds
 from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as normalize_hotel
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
-from lodgeflow.plans import drop_merge, estimates, full_run, models
+from lodgeflow.plans import drop_merge, estimates, full_run, models, stay_reports
 from lodgeflow.sources import csv_files
 from lodgeflow.functions.columns import (cancel_flag, month_name, month_number, parse_double, parse_int,
                                          period_label, round_cents)
-from lodgeflow.plans.feeds import stay_price_from_row
+from lodgeflow.plans.feeds import stay_price_from_row, write_merged
 from lodgeflow.schema import HOTEL_DROPPED, LANDING_COLUMNS, MONEY_SUM
-from lodgeflow.session import ensure_checkpoint_dir, new_work_dir
+from lodgeflow.session import ensure_checkpoint_dir, new_work_dir, write_work_table
 from lodgeflow.sources.paths import path_exists
 from lodgeflow.sources import drops as drops_src
 from lodgeflow.sources.tables import HOTEL, RESERVATIONS, read_drops, read_hotel, read_reservations
@@ -50,26 +50,21 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- normalize and merge
 
-def write_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in a fresh work folder and return the table as read back."""
-    path = new_work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds normalized, priced, and appended by name into the bookings table, which is written."""
-    return write_table(spark, load_bookings(spark, data_dir), "bookings")
+    path = new_work_dir(spark, "bookings")
+    write_merged(load_bookings(spark, data_dir), lambda df: df.write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def normalize_hotel_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel feed as bookings rows, written as a table."""
-    return write_table(spark, normalize_hotel(read_hotel(spark, data_dir)), "hotel-bookings")
+    return write_work_table(normalize_hotel(read_hotel(spark, data_dir)), "hotel-bookings")
 
 
 def normalize_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservation feed as bookings rows, written as a table."""
-    return write_table(spark, normalize_reservation_feed(read_reservations(spark, data_dir)), "reservation-bookings")
+    return write_work_table(normalize_reservation_feed(read_reservations(spark, data_dir)), "reservation-bookings")
 
 
 def raw_feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +73,8 @@ def raw_feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_nights_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings with a negative night count; the listed row count is observed as they stream out."""
-    audit = negative_nights(load_bookings(spark, data_dir))
-    return audit.observe("negative_nights_audit", F.count(F.lit(1)).alias("listed_rows"))
+    """Bookings with a negative night count; the merge itself warns of their number."""
+    return negative_nights(load_bookings(spark, data_dir))
 
 
 # ---------------------------------------------------------------- bookings reports
@@ -419,35 +413,52 @@ def cancellation_classifier(spark: SparkSession, data_dir: str, train_through: i
 # ---------------------------------------------------------------- caller-defined reshaping
 
 def mutate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reshaping step applied to the hotel feed with functions a caller might pass.
+    """The reshaping step applied to both feeds with functions a caller might pass, and the results appended by name.
 
-    Recodes the month name to its number and trims the segment name, derives
-    the stay price and the guest's mail domain (the latter through a vectorized
-    Python function, the way arbitrary Python logic plugs in), then prunes the
-    columns the caller does not want.
+    The hotel feed gets month numbers, trimmed segments, the stay price and the guest's mail
+    domain; the reservation feed gets a status flag, trimmed segments and the price. Columns
+    that the caller does not want are pruned.
     """
     from lodgeflow.operators.tables import mutate_table as mutate
 
-    return mutate(
-        read_hotel(spark, data_dir),
-        changes={"arrival_month": month_number, "market_segment_type": F.trim},
-        merges={"price": stay_price_from_row, "guest_domain": lambda row: mail_domain(row["email"])},
-        prune=["hotel", "email", "avg_price_per_room", "arrival_date_week_number", "source_file"],
-    )
+    hotel, reservations = _feeds(spark, data_dir)
+    return union_by_name([
+        mutate(hotel, changes={"arrival_month": month_number, "market_segment_type": F.trim},
+               merges={"price": stay_price_from_row, "guest_domain": lambda row: mail_domain(row["email"])},
+               prune=["hotel", "email", "avg_price_per_room", "arrival_date_week_number", "source_file"]),
+        mutate(reservations, changes={"arrival_month": lambda c: parse_int(c, "arrival_month"), "market_segment_type": F.trim, "booking_status": cancel_flag},
+               merges={"price": stay_price_from_row}, prune=["avg_price_per_room", "source_file"]),
+    ])
 
 
-def mail_domain(emails: F.Column) -> F.Column:
-    """The part of each address after its last '@', lower-cased; null when there is none.
+def mail_domain(email: F.Column) -> F.Column:
+    """The part of an address after its last '@', lower-cased; null when there is none."""
+    return F.when(email.contains("@"), F.lower(F.substring_index(email, "@", -1)))
+
+
+# ---------------------------------------------------------------- guests, nights and versions over time
+
+def returning_guest_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stay_reports.returning_guest_cancellation_rate(read_hotel(spark, data_dir))
+
+
+def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stay_reports.nightly_occupancy(read_hotel(spark, data_dir))
+
+
+def on_the_books_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stay_reports.on_the_books_by_month_end(read_reservations(spark, data_dir))
+
+
+def reservation_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of all reservation versions, written as a table."""
+    return write_work_table(stay_reports.reservation_version_history(read_reservations(spark, data_dir)), "history")
 
-    A vectorized Python function: it receives whole Arrow batches as pandas
-    Series, not single rows.
-    """
-    @F.pandas_udf("string")
-    def domain(batch):
-        domains = batch.str.rpartition("@")[2].str.lower()
-        return domains.where(batch.str.contains("@", regex=False).fillna(False).astype(bool), None)
 
-    return domain(emails)
+def revenue_at_risk_by_month(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Open revenue of ``year`` weighted by cancellation scores learned from the years before."""
+    scores = cancellation_classifier(spark, data_dir, train_through=year - 1, score_year=year)
+    return stay_reports.revenue_at_risk_by_month(read_reservations(spark, data_dir), scores, year)
 
 
 # ---------------------------------------------------------------- single operators over whole tables

@@ -14,12 +14,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.columns import arrival_date, fold_text, is_integer_text, parse_double, parse_int
+from lodgeflow.functions.columns import INTEGER_TEXT, arrival_date, fold_text, parse_double, parse_int
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.tables import union_by_name
 from lodgeflow.plans.feeds import bookings_with_feed, normalize_hotel_bookings, normalize_reservations
 from lodgeflow.plans.reports import MONTH, SEGMENT, YEAR, is_not_canceled, revenue_by
 from lodgeflow.schema import MONEY_SUM
+from lodgeflow.session import write_work_table
 
 HOTEL_FEED, RESERVATION_FEED = "hotel", "reservations"
 
@@ -88,8 +89,9 @@ LEAD_BANDS = [(0, 7, "0-7"), (8, 30, "8-30"), (31, 90, "31-90"), (91, 180, "91-1
 
 def lead_band(lead_time: Column) -> Column:
     """Lead time text to its band; null or non-integer text is 'unknown'."""
-    days = lead_time.try_cast("int")
-    band = F.when(~is_integer_text(lead_time) | (days < 0), F.lit("unknown"))
+    days = lead_time.try_cast("decimal(38,0)")
+    whole = F.coalesce(lead_time.rlike(INTEGER_TEXT), F.lit(False))
+    band = F.when(~whole | lead_time.startswith("-") & ~(days == 0), F.lit("unknown"))
     for lo, hi, label in LEAD_BANDS:
         band = band.when(days <= hi, F.lit(label))
     return band.otherwise(F.lit("366+"))
@@ -160,7 +162,8 @@ def merge_row_reconciliation(hotel: DataFrame, reservations: DataFrame) -> DataF
         F.count_if(is_not_canceled()).alias("not_canceled_rows"),
         F.count_if(is_not_canceled() & (F.col("price") > 0)).alias("priced_rows"),
         F.count_if(negative).alias("negative_night_rows"))
-    joined = inputs.join(outputs, "feed", "full_outer").na.fill(0, ["input_rows", "output_rows"])
+    feeds = hotel.sparkSession.createDataFrame([(HOTEL_FEED,), (RESERVATION_FEED,)], "feed string")
+    joined = feeds.join(inputs, "feed", "left").join(outputs, "feed", "left").na.fill(0)
     # the check sits inside a returned column so that it is always evaluated
     checked_input = F.when(
         F.col("input_rows") != F.col("output_rows"),
@@ -176,14 +179,14 @@ def rate_outlier_rows(hotel: DataFrame, reservations: DataFrame, factor: float =
     The exact lower median is found without collecting any group: rates are
     first counted per distinct value (map-side combined), and a running count
     over the distinct values of each group picks the value at position
-    ceil(n/2). The medians, one row per group, are joined back to the rows;
-    adaptive execution broadcasts them when they are small at run time.
+    ceil(n/2). The medians, one row per group, are written first, so
+    the planner knows their size and broadcasts them before any booking moves.
     """
     rates = union_by_name([
         hotel.select(F.lit(HOTEL_FEED).alias("feed"), SEGMENT, "avg_price_per_room", "source_file"),
         reservations.select(F.lit(RESERVATION_FEED).alias("feed"), SEGMENT, "avg_price_per_room", "source_file"),
     ]).select("feed", SEGMENT, parse_double("avg_price_per_room", "avg_price_per_room").alias("rate"), "source_file")
-    medians = group_lower_median(rates.filter(F.col("rate") > 0), ["feed", SEGMENT], "rate")
+    medians = write_work_table(group_lower_median(rates.filter(F.col("rate") > 0), ["feed", SEGMENT], "rate"), "medians")
     m = medians.withColumnRenamed("feed", "_m_feed").withColumnRenamed(SEGMENT, "_m_segment")
     cond = (rates["feed"] == m["_m_feed"]) & rates[SEGMENT].eqNullSafe(m["_m_segment"])
     return (rates.join(m, cond, "inner")
@@ -207,6 +210,12 @@ def group_lower_median(df: DataFrame, keys: list[str], value: str, weight: str |
 
 # ---------------------------------------------------------------- table profiles
 
+def exact_text(name: str, kind: str) -> Column:
+    """A column's values as text that differs wherever the values do; instants as microseconds, free of time zones."""
+    value = F.col(f"`{name}`")
+    return (F.unix_micros(value) if kind == "timestamp" else value).cast("string")
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, null cells, empty texts and distinct non-null values.
 
@@ -217,7 +226,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for table_name, df in tables.items():
-        long = df.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])))
+        long = df.select(F.posexplode(F.array(*[exact_text(c, kind) for c, kind in df.dtypes])))
         long = long.select(F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.col("pos") + 1)
                            .alias("column_name"), F.col("col").alias("value"))
         pairs = long.groupBy("column_name", "value").agg(_count().alias("_n"))

@@ -7,7 +7,10 @@ name, hotel feed first. The plan is scan -> project -> union: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.columns import (
@@ -27,6 +30,9 @@ from lodgeflow.schema import (
 )
 
 
+log = logging.getLogger(__name__)
+
+
 def stay_price_from_row(row) -> F.Column:
     """The stay price of a feed row given as a mapping of column name to ``Column``."""
     return stay_price(
@@ -98,6 +104,20 @@ def bookings_with_feed(hotel: DataFrame, reservations: DataFrame, keep: list[str
     ])
 
 
+def has_negative_nights() -> F.Column:
+    return (F.col("stays_in_weekend_nights") < 0) | (F.col("stays_in_week_nights") < 0)
+
+
 def negative_nights(bookings: DataFrame) -> DataFrame:
     """Bookings with a negative weekend or week night count (all priced -1)."""
-    return bookings.filter((F.col("stays_in_weekend_nights") < 0) | (F.col("stays_in_week_nights") < 0))
+    return bookings.filter(has_negative_nights())
+
+
+def write_merged(bookings: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write merged bookings and warn of those with negative nights, counted while they are written."""
+    seen = Observation()
+    write(bookings.observe(seen, F.count_if(has_negative_nights()).alias("rows")))
+    count = seen.get["rows"]
+    if count:
+        log.warning("%d merged bookings have negative night counts and are priced -1", count)
+    return count

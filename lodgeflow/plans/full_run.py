@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.tables import union_by_name
-from lodgeflow.plans.feeds import merge_bookings
+from lodgeflow.plans.feeds import merge_bookings, write_merged
 from lodgeflow.plans.reports import (
     MONTH,
     SEGMENT,
@@ -27,7 +27,7 @@ from lodgeflow.plans.reports import (
     top_segments,
 )
 from lodgeflow.schema import MONEY_SUM
-from lodgeflow.sources.csv_files import read_bookings_csv, read_report, write_csv, write_report
+from lodgeflow.sources.csv_files import read_bookings_csv, read_bookings_positional, read_report, write_csv, write_report
 from lodgeflow.sources.paths import path_exists
 
 log = logging.getLogger(__name__)
@@ -68,16 +68,32 @@ def run_merge_and_reports(spark: SparkSession, hotel: DataFrame, reservations: D
     trailing slash makes them folders inside it). The run stops before writing
     anything if either report already exists.
     """
-    price_path, segment_path = output_prefix + PRICE_REPORT, output_prefix + SEGMENT_REPORT
-    for p in (price_path, segment_path):
-        if path_exists(spark, p):
-            raise FileExistsError(f"report output already exists: {p}")
-
+    check_outputs(spark, output_prefix)
     bookings = merge_bookings(hotel, reservations)
     log.info("merged bookings columns: %s", ", ".join(bookings.columns))
-    write_csv(bookings, merged_path)
+    write_merged(bookings, lambda df: write_csv(df, merged_path))
+    return write_reports(spark, read_bookings_csv(spark, merged_path), output_prefix)
+
+
+def report_merged_files(spark: SparkSession, merged_path: str, output_prefix: str) -> DataFrame:
+    """Write both reports from a merged CSV file, or a folder of them; return the report lines.
+
+    Cells are read by position, whatever the headers say.
+    """
+    check_outputs(spark, output_prefix)
+    return write_reports(spark, read_bookings_positional(spark, merged_path), output_prefix)
+
+
+def check_outputs(spark: SparkSession, output_prefix: str) -> None:
+    for path in (output_prefix + PRICE_REPORT, output_prefix + SEGMENT_REPORT):
+        if path_exists(spark, path):
+            raise FileExistsError(f"report output already exists: {path}")
 
-    inputs = report_inputs(read_bookings_csv(spark, merged_path)).cache()
+
+def write_reports(spark: SparkSession, bookings: DataFrame, output_prefix: str) -> DataFrame:
+    """Write the revenue and the segment report of ``bookings``; return their lines."""
+    price_path, segment_path = output_prefix + PRICE_REPORT, output_prefix + SEGMENT_REPORT
+    inputs = report_inputs(bookings).cache()
     revenue, segments = reports_from_inputs(inputs)
     write_report(revenue, price_path, order=["revenue_rank"], fields=["period", "revenue"])
     write_report(segments, segment_path, order=[MONTH], fields=["month_name", SEGMENT])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs in this library. Adaptive execution
 # coalesces small shuffle partitions, turns a join whose runtime side is small
@@ -79,3 +79,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name not used before, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/lodgeflow-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_work_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh work folder and return the table as read back."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

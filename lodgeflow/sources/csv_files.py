@@ -83,10 +83,8 @@ def read_bookings_positional(spark: SparkSession, path: str, has_header: bool =
     Position 0 is the status, 1 the year, 2 the month, 3 and 4 the night
     counts, 5 the segment, 6 the country and 7 the price. The header line is
     skipped, and a line with a cell count other than eight or an unreadable
-    number fails the read. Spark checks the cell count only when every column
-    is parsed, so CSV column pruning is switched off for the session.
+    number fails the read.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return spark.read.csv(path, schema=BOOKINGS_SCHEMA, header=has_header, enforceSchema=True,
                           multiLine=True, **READ_OPTIONS)
 
@@ -94,17 +92,15 @@ def read_bookings_positional(spark: SparkSession, path: str, has_header: bool =
 def write_report(df: DataFrame, path: str, order: list[str], fields: list[str]) -> None:
     """Write a small report as one headerless, tab-separated text file in ``order``.
 
-    Fails if ``path`` exists. A report has at most a few rows per month of
+    A name holding a tab, a quote or a line break is quoted. Fails if ``path`` exists. A report has at most a few rows per month of
     data, so gathering it into one partition is bounded.
     """
-    line = F.concat_ws("\t", *[F.col(f).cast("string") for f in fields]).alias("value")
-    (df.repartition(1).sortWithinPartitions(*order).select(line)
-     .write.mode("errorifexists").text(path))
+    (df.repartition(1).sortWithinPartitions(*order).select(*[F.col(f).cast("string") for f in fields])
+     .write.mode("errorifexists").csv(path, **{**WRITE_OPTIONS, "header": False, "sep": "\t"}))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A report file's lines: ``line_no`` from 1 in file order, then its two tab-separated fields."""
-    lines = spark.read.text(path).withColumn("_id", F.monotonically_increasing_id())
-    parts = F.split(F.col("value"), "\t", 2)
-    return lines.select(F.row_number().over(Window.orderBy("_id")).cast(T.IntegerType()).alias("line_no"),
-                        F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    lines = spark.read.csv(path, schema="key string, value string", sep="\t", multiLine=True, **READ_OPTIONS)
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
+    return lines.select(F.row_number().over(Window.orderBy("_id")).cast(T.IntegerType()).alias("line_no"), "key", "value")

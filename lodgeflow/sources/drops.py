@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.columns import arrival_date, is_finite_number_text, is_integer_text, month_number_or_null
+from lodgeflow.functions.columns import arrival_date, is_finite_number_text, is_integer_text, month_number_or_null, utc_date
 from lodgeflow.schema import HOTEL_FEED_COLUMNS, RESERVATION_FEED_COLUMNS
-from lodgeflow.session import ensure_checkpoint_dir
+from lodgeflow.session import write_work_table
 
 # A quoted field (doubled quotes inside) or a plain field.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -130,30 +130,21 @@ def checked_records(drops: DataFrame) -> DataFrame:
     return drop_records(drops).withColumn("reason", rejection_reason())
 
 
-# First-delivery ids are broadcast to every task (8 bytes each, about 160 MB at
-# this count) when there are at most this many; beyond it they are shuffled.
-BROADCAST_ID_LIMIT = 20_000_000
-
-
-def first_deliveries(drops: DataFrame, broadcast_id_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def first_deliveries(drops: DataFrame) -> DataFrame:
     """Drops that are not re-deliveries of an earlier file (same file name and body, smaller drop_id).
 
     Bodies are compared through a SHA-256 digest plus their length, so only a
-    narrow (name, digest, length, id) table is shuffled to find the earliest
-    drop of each file. The kept ids are written once to the shared checkpoint
-    folder and counted; up to ``broadcast_id_limit`` of them are broadcast for
-    the semi join, so the file bodies never move through a shuffle. Beyond the
-    limit the join shuffles both sides, with the same result.
+    narrow (name, digest, length, id) table is shuffled. The ids of the
+    re-deliveries, few beside all files, are written to the shared work folder
+    and read back for the anti join, so the planner knows their size and
+    broadcasts them while they are small; the file bodies then stay in place.
     """
-    ensure_checkpoint_dir(drops.sparkSession)
+    file = ["file_name", "_digest", "_len"]
     keyed = drops.select("drop_id", "file_name", F.sha2(F.col("body"), 256).alias("_digest"),
                          F.length("body").alias("_len"))
-    firsts = (keyed.groupBy("file_name", "_digest", "_len").agg(F.min("drop_id").alias("drop_id"))
-              .select("drop_id").checkpoint(eager=True))
-    if firsts.count() <= broadcast_id_limit:
-        firsts = F.broadcast(firsts)
-    return drops.join(firsts, "drop_id", "left_semi")
-
+    repeated = keyed.groupBy(*file).agg(F.min("drop_id").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    again = write_work_table(keyed.join(repeated, file).filter("drop_id > _first").select("drop_id"), "redeliveries")
+    return drops.join(again, "drop_id", "left_anti")
 
 
 def drop_delivery_lag(drops: DataFrame) -> DataFrame:
@@ -192,4 +183,4 @@ def drop_delivery_lag(drops: DataFrame) -> DataFrame:
     return dated.select("drop_id", "feed", "file_name", "landed_at",
                         F.size("_dates").alias("dated_records"),
                         latest.alias("latest_arrival"),
-                        F.datediff(F.to_date("landed_at"), latest).alias("lag_days"))
+                        F.datediff(utc_date("landed_at"), latest).alias("lag_days"))

@@ -39,6 +39,7 @@ from lodgeflow.plans.reports import (
     rank_revenue,
     revenue_by,
 )
+from lodgeflow.functions.columns import utc_date
 from lodgeflow.schema import (
     BOOKINGS_COLUMNS,
     DROPS_SCHEMA,
@@ -59,21 +60,26 @@ def run_once() -> Trigger:
 
 # ---------------------------------------------------------------- sources
 
-def landed_rows(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving in ``landing_dir``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def landed_rows(spark: SparkSession, landing_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``landing_dir``, oldest first.
+
+    A batch takes all that has landed, or at most ``files_per_batch`` files.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
-def hotel_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def hotel_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return landed_rows(spark, landing_dir, HOTEL_TABLE_SCHEMA, files_per_batch)
 
 
-def reservation_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def reservation_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return landed_rows(spark, landing_dir, RESERVATION_TABLE_SCHEMA, files_per_batch)
 
 
-def drop_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def drop_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return landed_rows(spark, landing_dir, DROPS_SCHEMA, files_per_batch)
 
 
@@ -170,11 +176,6 @@ def start_revenue_by_landing_day(hotel: DataFrame, reservations: DataFrame, repo
     return _snapshot_query(totals, report, checkpoint, trigger or run_once())
 
 
-def utc_date(ts: str) -> F.Column:
-    """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts).cast("timestamp_ntz")))
-
-
 # ---------------------------------------------------------------- keyed merges
 
 def start_reservation_upsert(reservations: DataFrame, target: str, checkpoint: str,

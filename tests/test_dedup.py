@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from lodgeflow.operators.dedup import drop_exact_repeats, latest_per_key, read_keyed_table, upsert_latest
 from lodgeflow.session import new_work_dir
 
@@ -52,3 +54,31 @@ def test_drop_exact_repeats_keeps_null_rows_once(spark):
     df = spark.createDataFrame([("x", None), ("x", None), ("x", ""), (None, None)], "a string, b string")
     assert sorted(drop_exact_repeats(df).collect(), key=str) == sorted(
         [("x", None), ("x", ""), (None, None)], key=str)
+
+
+def test_upsert_keeps_its_bucket_count_and_takes_an_empty_first_batch(spark):
+    table, target = spark.createDataFrame(ROWS, SCHEMA), new_work_dir(spark, "test-upsert")
+    upsert_latest(spark, table.limit(0), target, "Booking_ID", "landed_at", buckets=4)
+    assert read_keyed_table(spark, target).count() == 0
+    upsert_latest(spark, table, target, "Booking_ID", "landed_at", buckets=4)
+    upsert_latest(spark, table, target, "Booking_ID", "landed_at", buckets=64)
+    found = read_keyed_table(spark, target)
+    assert _rows(found) == EXPECTED and found.count() == 3
+
+
+def test_merge_stopped_before_publishing_changes_nothing(spark, monkeypatch):
+    target = new_work_dir(spark, "test-upsert")
+    older = spark.createDataFrame([r for r in ROWS if r[3] < _t(4)], SCHEMA)
+    upsert_latest(spark, older, target, "Booking_ID", "landed_at")
+    before = _rows(read_keyed_table(spark, target))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("lodgeflow.operators.dedup.publish", stop)
+    with pytest.raises(RuntimeError):
+        upsert_latest(spark, spark.createDataFrame(ROWS, SCHEMA), target, "Booking_ID", "landed_at")
+    monkeypatch.undo()
+    assert _rows(read_keyed_table(spark, target)) == before
+    upsert_latest(spark, spark.createDataFrame(ROWS, SCHEMA), target, "Booking_ID", "landed_at")
+    assert _rows(read_keyed_table(spark, target)) == EXPECTED

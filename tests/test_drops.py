@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute_force as BF
-from conftest import data_dir
+from booking_data import data_dir
 from lodgeflow.plans.drop_merge import drop_bookings, merge_drop_files, quarantine_rows
 from lodgeflow.schema import BOOKINGS_COLUMNS
 from lodgeflow.session import new_work_dir
@@ -151,16 +151,12 @@ def test_delivery_lag_on_invalid_dates(spark):
                    3: (0, None, None), 4: (0, None, None), 5: (0, None, None), 6: (0, None, None)}
 
 
-def test_first_deliveries_same_with_or_without_broadcast(spark, capsys):
+def test_redelivered_files_are_left_out_without_moving_bodies(spark, capsys):
     drops = _drops(spark)
     # a copy of every file landing again later under new delivery ids
     again = drops.withColumn("drop_id", F.col("drop_id") + 1_000_000)
-    log = drops.unionByName(again)
-    broadcast = D.first_deliveries(log)
-    shuffled = D.first_deliveries(log, broadcast_id_limit=0)
-    ids = {r.drop_id for r in broadcast.select("drop_id").collect()}
-    assert ids == {r.drop_id for r in shuffled.select("drop_id").collect()}
-    assert ids == {r.drop_id for r in drops.select("drop_id").collect()}
+    kept = D.first_deliveries(drops.unionByName(again))
+    assert {r.drop_id for r in kept.select("drop_id").collect()} == {r.drop_id for r in drops.select("drop_id").collect()}
     capsys.readouterr()
-    broadcast.explain()
+    kept.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out

@@ -6,10 +6,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from lodgeflow.plans.feeds import merge_bookings
 from lodgeflow.plans.full_run import run_merge_and_reports
+from lodgeflow.run_files import main
 from lodgeflow.session import new_work_dir
-from lodgeflow.sources.csv_files import read_bookings_positional, read_feed_csv
+from lodgeflow.sources.csv_files import read_bookings_positional, read_feed_csv, read_report, write_report
 
 # Made-up feed files. Row notes: a quoted name with a comma and doubled quotes;
 # a canceled row; zero and negative night counts; a revenue tie between
@@ -85,3 +88,37 @@ def test_existing_report_output_stops_the_run(spark, fixture_feeds):
     with pytest.raises(FileExistsError):
         run_merge_and_reports(spark, hotel, reservations, prefix, merged)
     assert not os.path.exists(merged)
+
+
+def test_command_runs_on_files(spark, fixture_feeds):
+    folder = fixture_feeds[0]
+    main([os.path.join(folder, "hotel.csv"), os.path.join(folder, "reservations.csv"), os.path.join(folder, "cli-")])
+    assert _file_text(os.path.join(folder, "cli-Price")) == PRICE
+    main(["--merged", os.path.join(folder, "cli-Merged"), os.path.join(folder, "again-")])
+    assert _file_text(os.path.join(folder, "again-Price")) == PRICE
+    assert _file_text(os.path.join(folder, "again-MarketSegment")) == MARKET_SEGMENT
+    with pytest.raises(FileExistsError):
+        main(["--merged", os.path.join(folder, "cli-Merged"), os.path.join(folder, "again-")])
+
+
+def test_segment_names_stay_whole_in_report_files(spark):
+    names = ["On\nline", "Tab\tbed", ' "Edge" ', "plain, name"]
+    rows = spark.createDataFrame([(i, f"k{i}", n) for i, n in enumerate(names)], "place int, month string, segment string")
+    path = new_work_dir(spark, "report")
+    write_report(rows, path, order=["place"], fields=["month", "segment"])
+    assert [(r.line_no, r.value) for r in read_report(spark, path).collect()] == list(enumerate(names, 1))
+
+
+def test_bad_rate_fails_even_with_negative_nights(spark, fixture_feeds):
+    _, hotel, reservations = fixture_feeds
+    bad = hotel.withColumn("avg_price_per_room", F.when(F.col("stays_in_weekend_nights") == "-1", "abc").otherwise("1"))
+    with pytest.raises(Exception, match="not a finite number: abc"):
+        merge_bookings(bad, reservations).collect()
+
+
+def test_wrong_cell_count_fails_the_positional_read(spark):
+    folder = new_work_dir(spark, "short")
+    os.makedirs(folder)
+    path = _write(folder, "short.csv", "a,b,c,d,e,f,g,h\n0,2024,1,0,1,Direct,PRT\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_bookings_positional(spark, path).select("price").collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from booking_data import data_dir
 from lodgeflow import jobs
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.plans import models

@@ -13,7 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from booking_data import data_dir
 from lodgeflow import jobs
 from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings

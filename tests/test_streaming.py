@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from booking_data import data_dir
 from lodgeflow.operators.dedup import latest_per_key, read_keyed_table
 from lodgeflow.plans.feeds import merge_bookings
 from lodgeflow.plans.reports import revenue_report, segment_counts

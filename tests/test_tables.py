@@ -48,15 +48,16 @@ def test_union_by_name_first_seen_order_and_nulls(spark):
         union_by_name([a, spark.createDataFrame([("5",)], "X string")])
 
 
-def test_mutate_table_job_on_hotel_feed(spark):
-    from conftest import data_dir
+def test_mutate_table_job_on_both_feeds(spark):
+    from booking_data import data_dir
     from lodgeflow import jobs
-    from lodgeflow.sources.tables import read_hotel
+    from lodgeflow.sources.tables import read_hotel, read_reservations
 
     folder = data_dir("odd")
     out = jobs.mutate_table(spark, folder)
-    assert "email" not in out.columns and out.columns[-2:] == ["price", "guest_domain"]
+    assert "email" not in out.columns and out.columns[-4:] == ["price", "guest_domain", "Booking_ID", "arrival_date"]
     raw = read_hotel(spark, folder).select("email").collect()
     expected = [e.email.rpartition("@")[2].lower() if e.email and "@" in e.email else None for e in raw]
-    got = sorted((d is None, d or "") for d in (r.guest_domain for r in out.select("guest_domain").collect()))
+    got = sorted((d is None, d or "") for d in (r.guest_domain for r in out.filter("Booking_ID is null").select("guest_domain").collect()))
+    assert out.filter("Booking_ID is not null").count() == read_reservations(spark, folder).count()
     assert got == sorted((d is None, d or "") for d in expected)
