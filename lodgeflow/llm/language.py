@@ -66,21 +66,22 @@ def scaled(counts: np.ndarray) -> np.ndarray:
     return x
 
 
-def support_vector_machine(x: np.ndarray, sign: np.ndarray, cost: float = 10.0, passes: int = 30) -> np.ndarray:
-    """Weights of a linear support vector machine, by coordinate ascent on its dual.
+def support_vector_machine(x: np.ndarray, rows: np.ndarray, sign: np.ndarray, cost: float = 10.0, passes: int = 30) -> np.ndarray:
+    """Weights of a linear support vector machine that tells the given rows of ``x`` apart, by coordinate ascent on its dual.
 
     Classes weigh alike however many examples they have.
     """
     limit = np.where(sign > 0, 0.5 / max((sign > 0).mean(), 1e-9), 0.5 / max((sign < 0).mean(), 1e-9)) * cost
-    weights, alpha, square = np.zeros(x.shape[1]), np.zeros(len(x)), (x * x).sum(1)
+    weights, alpha, square = np.zeros(x.shape[1], x.dtype), np.zeros(len(rows)), np.einsum("ij,ij->i", x, x)[rows]
     rng = np.random.default_rng(0)
     for _ in range(passes):
         moved = 0.0
-        for i in rng.permutation(len(x)):
-            step = np.clip(alpha[i] - (sign[i] * (x[i] @ weights) - 1) / square[i], 0, limit[i]) - alpha[i]
+        for i in rng.permutation(len(rows)):
+            row = x[rows[i]]
+            step = np.clip(alpha[i] - (sign[i] * (row @ weights) - 1) / square[i], 0, limit[i]) - alpha[i]
             if step:
                 alpha[i] += step
-                weights += step * sign[i] * x[i]
+                weights += np.float32(step * sign[i]) * row
                 moved = max(moved, abs(step))
         if moved < 1e-3:
             break
@@ -134,16 +135,18 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
     sample = (ranked.where(F.col("rank") <= per_language)
               .select("lang", letters_only(F.col("text")).alias("text")).toArrow())
     languages = sample.column(0).to_pylist()
-    rows = [(lang, scaled(counts)) for lang, (counts, letters) in zip(languages, letter_counts(sample.column(1)), strict=True) if letters]
-    if not rows:
+    x, lettered = np.zeros((len(languages), FEATURES), np.float32), np.zeros(len(languages), dtype=bool)
+    for i, (counts, letters) in enumerate(letter_counts(sample.column(1))):
+        x[i], lettered[i] = scaled(counts), letters > 0
+    if not lettered.any():
         return None
-    names = np.array([lang for lang, _ in rows])
-    x = np.stack([v for _, v in rows])
+    everyone = np.flatnonzero(lettered)
+    names = np.array(languages)[everyone]
     families: dict[str, list[str]] = {}
     for lang in sorted(set(names.tolist())):
         families.setdefault(family_of(lang), []).append(lang)
     group = np.array([family_of(lang) for lang in names.tolist()])
-    family_weights = np.stack([support_vector_machine(x, np.where(group == f, 1.0, -1.0)) for f in families]) if len(families) > 1 else np.zeros((1, FEATURES))
+    family_weights = np.stack([support_vector_machine(x, everyone, np.where(group == f, 1.0, -1.0)) for f in families]) if len(families) > 1 else np.zeros((1, FEATURES))
     pair_weights = {}
     for family, members in families.items():
         pairs = list(combinations(members, 2))
@@ -151,7 +154,7 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
             weights = []
             for a, b in pairs:
                 own = (names == a) | (names == b)
-                weights.append(support_vector_machine(x[own], np.where(names[own] == a, 1.0, -1.0)))
+                weights.append(support_vector_machine(x, everyone[own], np.where(names[own] == a, 1.0, -1.0)))
             pair_weights[family] = pairs, np.stack(weights)
     return LanguageModel(families, family_weights, pair_weights)
 
