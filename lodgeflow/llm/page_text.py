@@ -149,8 +149,10 @@ def page_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
             found = [sorted({h for _, h in Page(source).subtrees()}) for source in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["host", "page", "subtrees"])
 
+    # The filter is the one that both uses below would add, so their plans agree and pages are parsed and shuffled once.
     subtrees = (keyed.select("host", "page", "html").mapInArrow(hashes, "host bigint, page bigint, subtrees array<bigint>")
-                .select("host", "page", F.explode("subtrees").alias("subtree")).distinct())
+                .select("host", "page", F.explode("subtrees").alias("subtree"))
+                .where("host is not null and page is not null and subtree is not null").distinct())
     sizes = keyed.groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("pages"))
     often = (subtrees.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).join(sizes, "host")
              .where(F.col("count") >= F.col("pages") * F.lit(least_share)).select("host", "subtree"))
