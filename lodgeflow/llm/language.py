@@ -119,6 +119,25 @@ def letters_only(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")), F.lit(" "))
 
 
+def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of the texts (third column) that have letters, as places and values of those other than zero.
+
+    What is fitted on is thus of a bounded size, however long the texts are.
+    """
+    for batch in batches:
+        rows, positions, values = [], [], []
+        for row, (counts, letters) in enumerate(letter_counts(batch.column(2))):
+            if letters:
+                x = scaled(counts).astype(np.float32)
+                used = np.flatnonzero(x)
+                rows.append(row)
+                positions.append(used.astype(np.uint16).tobytes())
+                values.append(x[used].tobytes())
+        kept = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(kept), batch.column(1).take(kept), pa.array(positions, pa.binary()), pa.array(values, pa.binary())],
+                                         names=["lang", "rank", "positions", "values"])
+
+
 def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
     """Learn from columns (id, text, lang), at most ``per_language`` texts of each language.
 
@@ -132,16 +151,14 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
     near = (known.withColumn("order", order).join(F.broadcast(sizes), F.col("lang") == F.col("l"))
             .where(F.pmod("order", F.lit(1 << 20)) < F.col("share") * (1 << 20)))
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("order", F.lit(1 << 20)), "order")))
-    sample = (ranked.where(F.col("rank") <= per_language)
-              .select("lang", letters_only(F.col("text")).alias("text")).toArrow())
-    languages = sample.column(0).to_pylist()
-    x, lettered = np.zeros((len(languages), FEATURES), np.float32), np.zeros(len(languages), dtype=bool)
-    for i, (counts, letters) in enumerate(letter_counts(sample.column(1))):
-        x[i], lettered[i] = scaled(counts), letters > 0
-    if not lettered.any():
+    sample = (ranked.where(F.col("rank") <= per_language).select("lang", "rank", letters_only(F.col("text")).alias("text"))
+              .mapInArrow(features, "lang string, rank int, positions binary, values binary").toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")]))
+    if not sample.num_rows:
         return None
-    everyone = np.flatnonzero(lettered)
-    names = np.array(languages)[everyone]
+    x = np.zeros((sample.num_rows, FEATURES), np.float32)
+    for i, (positions, values) in enumerate(zip(sample.column(2), sample.column(3))):
+        x[i, np.frombuffer(positions.as_py(), np.uint16)] = np.frombuffer(values.as_py(), np.float32)
+    everyone, names = np.arange(len(x)), np.array(sample.column(0).to_pylist())
     families: dict[str, list[str]] = {}
     for lang in sorted(set(names.tolist())):
         families.setdefault(family_of(lang), []).append(lang)
