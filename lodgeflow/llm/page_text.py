@@ -130,13 +130,12 @@ def host_of(url: Column) -> Column:
 
 
 def page_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-               least_pages: int = 5, least_share: float = 0.01) -> DataFrame:
+               least_pages: int = 5) -> DataFrame:
     """Extract the main text of every page.
 
     Returns one row per row of ``pages``: the id column, ``url`` and ``text``, empty if the
     page has none. A subtree is template if it occurs on at least ``least_pages``
-    different pages of its host and on at least ``least_share`` of them; copies of one
-    page count once. Character references are decoded, white space is one space, and
+    different pages of its host, however many the host has; copies of one page count once. Character references are decoded, white space is one space, and
     blocks are joined by one space. Null pages are empty; broken markup never fails.
     """
     rows = pages.select(F.col(id_column).cast("bigint").alias("id"), F.col(url_column).cast("string").alias("url"),
@@ -153,9 +152,7 @@ def page_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     subtrees = (keyed.select("host", "page", "html").mapInArrow(hashes, "host bigint, page bigint, subtrees array<bigint>")
                 .select("host", "page", F.explode("subtrees").alias("subtree"))
                 .where("host is not null and page is not null and subtree is not null").distinct())
-    sizes = keyed.groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("pages"))
-    often = (subtrees.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).join(sizes, "host")
-             .where(F.col("count") >= F.col("pages") * F.lit(least_share)).select("host", "subtree"))
+    often = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).select("host", "subtree")
     template = subtrees.join(often, ["host", "subtree"]).groupBy(F.col("page").alias("of")).agg(F.collect_set("subtree").alias("template"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,3 +26,9 @@ def test_templates_are_removed_per_host(spark):
     assert found == ([(i, f"Story {i}") for i in range(8)] + [(20, "Always here Other site"), (21, ""), (22, "x"), (22, "x")]
                      + [(30 + i, "Copied") for i in range(9)])
     assert page_texts(pages.limit(0)).collect() == []
+
+
+def test_templates_do_not_depend_on_the_size_of_the_host(spark):
+    rows = [(i, "http://a.example/", ("<div>Seasonal offer</div>" if i < 6 else "") + f"<p>Story {i}</p>") for i in range(900)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}" for i in range(900)}
