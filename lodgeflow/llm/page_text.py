@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's own template removed.
 
-Spark counts, per host, on how many different pages every element subtree outside
-the articles occurs. Subtrees that recur across many pages of their host are template:
+Spark counts, per host, on how many different pages every element subtree occurs, in
+articles and around them. Subtrees that recur across many pages of their host are template:
 menus, notices and banners, whatever the site calls them. They are deleted along with the
 parts that their tag or class names as no main text.
 """
@@ -34,6 +34,8 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement alert banner breadc
                         "cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related respond share sharing sidebar "
                         "signup social sponsor sponsored subscribe toolbar".split())
 MAIN = frozenset(("article", "main"))
+# Items and cells that say the same on many pages are still part of an article's list or table, unless they are links.
+ITEMS = frozenset("li dt dd tr td th tbody thead tfoot caption".split())
 # A start tag of the first kind ends an open element of the second.
 CLOSES = {tag: frozenset(("p",)) for tag in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()}
 CLOSES |= {"li": frozenset(("li", "p")), "dt": frozenset(("dt", "dd", "p")), "dd": frozenset(("dt", "dd", "p")), "tr": frozenset(("tr", "td", "th")),
@@ -98,30 +100,38 @@ class Page:
             return False
         return any(not ASIDE_NAMES.isdisjoint(NAME_PARTS.split("".join(m).lower())) for m in NAMES.findall(attributes))
 
-    def subtrees(self) -> Iterator[tuple[int, int]]:
-        """Element and hash of every subtree that may be template: no inline element, none in or around an article."""
-        around = set()
-        for k, (tag, _, _, parent, _, _) in enumerate(self.elements):
-            if tag in MAIN:
-                while parent > 0 and parent not in around:
-                    around.add(parent)
-                    parent = self.elements[parent][3]
-        for k, (tag, start, end, _, _, in_article) in enumerate(self.elements):
-            if tag and tag not in INLINE and tag not in ("html", "body", "head") and not in_article and k not in around:
-                yield k, xxhash.xxh64_intdigest(self.source[start:end].encode("utf-8", "surrogatepass")) - (1 << 63)
-
-    def text(self, template: set[int]) -> str:
-        """The main text; with articles on the page, only theirs."""
-        deleted = [e[4] for e in self.elements]
+    def subtrees(self, host: int = 0) -> Iterator[tuple[int, int]]:
+        """Element and hash, different for each host, of every subtree that may be template and is not deleted by its names."""
+        for k, (tag, start, end, _, aside, in_article) in enumerate(self.elements):
+            if not tag or aside or tag in INLINE or tag in ("html", "body", "head"):
+                continue
+            source = self.source[start:end]
+            if not in_article or tag not in ITEMS or "<a " in source:
+                yield k, xxhash.xxh64_intdigest(source.encode("utf-8", "surrogatepass"), host & (1 << 64) - 1) - (1 << 63)
+
+    def text(self, template: set[int], host: int = 0) -> str:
+        """The main text; only that of articles, unless more text than in any of them lies outside.
+
+        Articles shorter than what is around them are cards that point to other pages. Where
+        an article recurs as a whole and nothing else is left, it is the text after all.
+        """
+        deleted, article = [e[4] for e in self.elements], [0] * len(self.elements)
         if template:
-            for k, value in self.subtrees():
+            for k, value in self.subtrees(host):
                 deleted[k] = deleted[k] or value in template
-            for k, e in enumerate(self.elements[1:], 1):
-                deleted[k] = deleted[k] or deleted[e[3]]
-        articles = any(e[0] in MAIN and not gone for e, gone in zip(self.elements, deleted))
+        for k, e in enumerate(self.elements[1:], 1):
+            deleted[k] = deleted[k] or deleted[e[3]]
+            article[k] = article[e[3]] or k * (e[0] in MAIN)
+        sizes = dict.fromkeys(article, 0)
+        for start, end, element in self.texts:
+            if start >= 0 and not deleted[element]:
+                sizes[article[element]] += sum(map(len, self.source[start:end].split()))
+        outside = sizes.pop(0)
+        only_articles = max(sizes.values(), default=0) >= max(outside, 1)
         parts = [" " if start < 0 else references.unescape(self.source[start:end]) for start, end, element in self.texts
-                 if not deleted[element] and (start < 0 or self.elements[element][5] or not articles)]
-        return " ".join("".join(parts).split())
+                 if not deleted[element] and (start < 0 or article[element] or not only_articles)]
+        found = " ".join("".join(parts).split())
+        return found if found or not template or not sizes else self.text(set())
 
 
 def host_of(url: Column) -> Column:
@@ -145,20 +155,21 @@ def page_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted({h for _, h in Page(source).subtrees()}) for source in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["host", "page", "subtrees"])
+            found = [sorted({h for _, h in Page(source).subtrees(host)}) for host, source in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["page", "subtrees"])
 
     # The filter is the one that both uses below would add, so their plans agree and pages are parsed and shuffled once.
-    subtrees = (keyed.select("host", "page", "html").mapInArrow(hashes, "host bigint, page bigint, subtrees array<bigint>")
-                .select("host", "page", F.explode("subtrees").alias("subtree"))
-                .where("host is not null and page is not null and subtree is not null").distinct())
-    often = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= least_pages).select("host", "subtree")
-    template = subtrees.join(often, ["host", "subtree"]).groupBy(F.col("page").alias("of")).agg(F.collect_set("subtree").alias("template"))
+    subtrees = (keyed.select("host", "page", "html").mapInArrow(hashes, "page bigint, subtrees array<bigint>")
+                .select("page", F.explode("subtrees").alias("subtree"))
+                .where("page is not null and subtree is not null").distinct())
+    often = subtrees.groupBy("subtree").count().where(F.col("count") >= least_pages).select("subtree")
+    template = subtrees.join(often, "subtree").groupBy(F.col("page").alias("of")).agg(F.collect_set("subtree").alias("template"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Page(source).text(set(template or ())) for source, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            found = [Page(source).text(set(template or ()), host)
+                     for source, template, host in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], names=["id", "url", "text"])
 
-    return (keyed.join(template, F.col("page") == F.col("of"), "left").select("id", "url", "html", "template")
+    return (keyed.join(template, F.col("page") == F.col("of"), "left").select("id", "url", "html", "template", "host")
             .mapInArrow(texts, "id bigint, url string, text string").withColumnRenamed("id", id_column))

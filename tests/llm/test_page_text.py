@@ -28,6 +28,18 @@ def test_templates_are_removed_per_host(spark):
     assert page_texts(pages.limit(0)).collect() == []
 
 
+def test_templates_in_articles_and_cards_around_the_text(spark):
+    notice, card = "<div><p>Now with more rooms</p></div>", "<article><h3>Read next</h3></article>"
+    rows = [(i, "http://a.example/", f"<main>{notice}<p>Story {i}</p><ul><li>salt</li><li>herb {i}</li></ul></main>") for i in range(6)]
+    rows += [(10 + i, "http://b.example/", f"<div><p>The body of page {i}</p></div><div>{card}<i>{i}</i></div>") for i in range(6)]
+    # One article on pages that differ around it only.
+    rows += [(20 + i, "http://c.example/", f"<nav>{i}</nav><article>Same</article>") for i in range(6)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == ({i: f"Story {i} salt herb {i}" for i in range(6)} | {10 + i: f"The body of page {i} {i}" for i in range(6)}
+                     | {20 + i: "Same" for i in range(6)})
+    assert text("<div>A body longer than its card</div><section><article>A card</article></section>") == "A body longer than its card A card"
+
+
 def test_templates_do_not_depend_on_the_size_of_the_host(spark):
     rows = [(i, "http://a.example/", ("<div>Seasonal offer</div>" if i < 6 else "") + f"<p>Story {i}</p>") for i in range(900)]
     found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
