@@ -35,13 +35,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often, and in the order, that the training mix asks for."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, due_column="due_time")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token-id files and return each document's place in them."""
+    """Write the token-id files in training order and return each document's place in them."""
     path = new_work_dir(spark, "token-ids")
-    token_files.write_token_files(docs, path, default_tokenizer())
+    token_files.write_token_files(docs, path, default_tokenizer(), order_column="due_time")
     return token_files.document_checksums(spark, path)
 
 

@@ -6,7 +6,7 @@ shard: the little-endian ids of some documents one behind another, the documents
 ids, and their bounds in Elias-Fano code. That code takes about
 ``2 + log2(ids / documents)`` bits a document, and its select structure returns any
 bound without a table of 64-bit offsets. Shards follow each other by ``part`` and
-``start``, in ascending order of document id.
+``start``, in ascending order of document id unless another order is asked for.
 """
 
 from __future__ import annotations
@@ -177,8 +177,8 @@ def encoder_for(path: str) -> WordwiseEncoder:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column: str = "doc_id",
-                      text_column: str = "text", end_id: int = 0) -> None:
-    """Encode every text whole, append ``end_id`` and write the shards in ascending order of id.
+                      text_column: str = "text", end_id: int = 0, order_column: str | None = None) -> None:
+    """Encode every text whole, append ``end_id`` and write the shards in ascending order of id, or of ``order_column``.
 
     Null and empty texts give the end id alone. Rows with the same id stay
     together, ordered by text, so repeated rows are written one behind another; null ids come
@@ -215,8 +215,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
         if held:
             yield shard()
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
-    (rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"),
+                       *([F.col(order_column).alias("place")] if order_column else []))
+    order = ["place"] if order_column else []
+    (rows.repartitionByRange(*order or ["id"]).sortWithinPartitions(*order, "id", "text")
      .mapInArrow(shards, SCHEMA).write.parquet(path))
 
 
