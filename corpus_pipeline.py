@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm import decontamination, language, mixing, simhash, token_files
+from lodgeflow.llm.components import saved
 from lodgeflow.llm.queries import default_tokenizer, table
 from lodgeflow.session import new_work_dir
 
@@ -21,10 +22,17 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.simhash_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Where ids are null or repeat, rows are numbered in the order of ids, so that each group keeps one row.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
+        ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        rows = saved(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    else:
+        rows = docs.withColumn("row", F.col("doc_id"))
+    groups = simhash.simhash_groups(rows.select("row", "text"), "row")
+    return rows.join(groups.where("row = component_id").select("row"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

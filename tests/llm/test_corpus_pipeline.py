@@ -10,3 +10,10 @@ def test_token_files_keep_the_training_order(spark):
     wanted = [r.doc_id for r in sorted(mixed.collect(), key=lambda r: (r.due_time, r.doc_id))]
     found = corpus_pipeline.write_token_ids(spark, mixed, "").orderBy("start").collect()
     assert [r.doc_id for r in found] == wanted != sorted(wanted)
+
+
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    first, second, third = ("the cat sat on the mat all day", "rates rise in every summer month", "no pets in rooms by the garden")
+    rows = [(1, first), (1, first), (2, first), (None, second), (None, third), (5, third)]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(first, 1), (second, None), (third, None)])
