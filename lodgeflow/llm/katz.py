@@ -1,21 +1,19 @@
 """A Katz backoff language model: counted, discounted, normalised and evaluated with Spark.
 
-The word table holds the count of every training word and stays a table, joined by word.
-Longer n-grams are kept if they make up at least one in ``MOST_NGRAMS`` training
-tokens, so each order has at most that many, however large the corpus: a proven
-bound for sending them to the executors. An n-gram can't be more frequent than its
-parts, so each order is counted only where both parts were kept, without losing any.
-
-Small counts are discounted after Good and Turing. What a context's kept
-n-grams leave over, be it by discounts or by those not kept, goes to the next
-lower order, with a backoff weight that makes the probabilities of all words after the
-context add up to one.
+Every n-gram of every length keeps its count, however rare it is, in a table of its own.
+An n-gram is told by its context (all but its last word) and its suffix (all but its
+first), which are n-grams of the next lower order. Tables hold the n-grams of the texts
+to learn from and of those to score, the latter with count 0 if they are new, so each
+probability is worked out once, by joins and sums, and then joined to the texts.
+
+Small counts are discounted after Good and Turing. What the discounts take from a
+context's n-grams goes to the next lower order, with a backoff weight that makes the
+probabilities of all words after the context add up to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +24,6 @@ from lodgeflow.llm.components import saved
 from lodgeflow.llm.repeats import numbered
 from lodgeflow.llm.text import LOWER, SPACED_WORDS, byte_hashes, pieces, word_spans
 
-MOST_NGRAMS = 1 << 22
 # Counts up to this one are discounted.
 SMALL = 5
 # Stands for the end of a text, and before its first word.
@@ -42,62 +39,26 @@ def token_arrays(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield first, tokens, bounds + np.arange(end - first + 1)
 
 
-def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted value among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+def turn(length: int) -> int:
+    """By how many bits a context is rotated in the key of an n-gram; it differs by length, or inner words would cancel out."""
+    return 11 * length % 64
 
 
-@dataclass
-class Order:
-    """The kept n-grams of one length: sorted keys, log10 probabilities, and log10 backoff weights as contexts.
+def ngram_key(context: Column, suffix: Column, length: int) -> Column:
+    """The key that ``ngrams`` gives to an n-gram."""
+    bits = turn(length)
+    return F.shiftleft(context, bits).bitwiseOR(F.shiftrightunsigned(context, 64 - bits)).bitwiseXOR(suffix)
 
-    A word's key is its hash. A longer n-gram's key joins the index of its first
-    words in the order below with the index of its last word.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
-    logs: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    backoff: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-
-def contexts(found: np.ndarray, bounds: np.ndarray, orders: list[Order]) -> np.ndarray:
-    """The n-gram of the last order that ends before each token, or -1; an end token stands before every text."""
-    before = np.concatenate([[-1], found[:-1]])
-    before[bounds[:-1]] = places(orders[0].keys, np.array([END]))[0] if len(orders) == 1 else -1
-    return before
-
-
-def joined_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of n-grams made of a context and a word, -1 where either was not kept."""
-    return np.where((before >= 0) & (words >= 0), before << 32 | words, -1)
 
-
-def indexes(tokens: np.ndarray, bounds: np.ndarray, orders: list[Order]) -> list[np.ndarray]:
-    """For each order the index of the n-gram that ends at each token, or -1; texts begin behind an end token."""
-    found = [places(orders[0].keys, tokens)]
-    for k, order in enumerate(orders[1:], 1):
-        found.append(places(order.keys, joined_keys(contexts(found[-1], bounds, orders[:k]), found[0])))
-    return found
-
-
-def ngram_logs(tokens: np.ndarray, bounds: np.ndarray, orders: list[Order]) -> tuple[np.ndarray, np.ndarray]:
-    """log10 P of each token after those before it, and each word's index, or -1.
-
-    For words that are not kept it is the backoff weights alone, to which the
-    word's own probability is yet to be added.
-    """
-    found = indexes(tokens, bounds, orders)
-    logs, kept = np.zeros(len(tokens)), found[0] >= 0
-    logs[kept] = orders[0].logs[found[0][kept]]
-    for k in range(1, len(orders)):
-        before, longer = contexts(found[k - 1], bounds, orders[:k]), found[k] >= 0
-        logs[before >= 0] += orders[k - 1].backoff[before[before >= 0]]
-        logs[longer] = orders[k].logs[found[k][longer]]
-    return logs, found[0]
+def ngrams(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, suffix and key of the n-gram that ends at each token; only end tokens stand before a text."""
+    key = tokens.view(np.uint64)
+    context, suffix = np.zeros_like(key), key
+    for k in range(2, length + 1):
+        context, suffix, bits = np.roll(key, 1), key, np.uint64(turn(k))
+        context[bounds[:-1]] = END
+        key = (context << bits | context >> np.uint64(64) - bits) ^ suffix
+    return context.view(np.int64), suffix.view(np.int64), key.view(np.int64)
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -112,153 +73,63 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-@dataclass
-class KatzModel:
-    """All orders, with the table of every training word for those too rare to be kept."""
-
-    orders: list[Order]
-    words: DataFrame
-    tokens: int
-    types: int
-    factors: np.ndarray
-    unseen: float
-    seen: float
-
-    def word_log(self, count: Column) -> Column:
-        """The log10 probability of a word by its training count; null counts are of unseen words."""
-        factor = F.element_at(F.array(*[F.lit(float(f)) for f in self.factors[1:]]), F.least(count, F.lit(SMALL)).cast("int"))
-        seen = F.when(count <= SMALL, factor).otherwise(1.0) * count / max(self.tokens, 1) * ((1 - self.unseen) / self.seen)
-        return F.log10(F.coalesce(seen, F.lit(self.unseen)))
+def discounted(n: Column, counts: DataFrame) -> tuple[Column, float]:
+    """The discounted count of an n-gram by its count, and what all discounts of the table take together."""
+    small = {r["n"]: r["count"] for r in counts.where(F.col("n").between(1, SMALL + 1)).groupBy("n").count().collect()}
+    factors = discounts(small)
+    factor = F.element_at(F.array(*[F.lit(float(f)) for f in factors[1:]]), F.greatest(F.least(n, F.lit(SMALL)), F.lit(1)).cast("int"))
+    return F.when(n <= SMALL, factor).otherwise(1.0) * n, sum(small.get(r, 0) * r * (1 - factors[r]) for r in range(1, SMALL + 1))
 
-def count_ngrams(texts: DataFrame, orders: list[Order]) -> DataFrame:
-    """Counts of n-grams one word longer than the last order: key, n. Copies within a batch are added up first."""
-    held = texts.sparkSession.sparkContext.broadcast(orders)
 
+def count_ngrams(texts: DataFrame, length: int) -> DataFrame:
+    """Columns context, suffix, n: how often each n-gram occurs in the texts (columns text, learned) to learn from, or 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for _, tokens, bounds in token_arrays(batch.column(0)):
-                if held.value:
-                    found_here = indexes(tokens, bounds, held.value)
-                    tokens = joined_keys(contexts(found_here[-1], bounds, held.value), found_here[0])
-                    tokens = tokens[tokens >= 0]
-                found.append(tokens)
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-    return texts.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def kept_order(counts: DataFrame, tokens: int, most: int) -> tuple[Order, dict[int, int]]:
-    """The n-grams frequent enough to be kept, at most ``most`` of them, and how many n-grams have each small count."""
-    small = {r["n"]: r["count"] for r in counts.where(F.col("n") <= SMALL + 1).groupBy("n").count().collect()}
-    table = counts.where(F.col("n") * F.lit(most) >= F.lit(tokens)).toArrow()
-    keys, n = table.column(0).to_numpy(), table.column(1).to_numpy()
-    order = np.argsort(keys)
-    return Order(keys[order], n[order]), small
-
-
-def train(texts: DataFrame, longest: int = 3, most_ngrams: int = MOST_NGRAMS) -> KatzModel:
-    """Learn from a column of texts; null texts count as empty ones, which have an end token only."""
-    words = saved(count_ngrams(texts, []), "words")
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    first, small = kept_order(words, tokens, most_ngrams)
-    factors = discounts(small)
+            learned = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for first, tokens, bounds in token_arrays(batch.column(0)):
+                context, suffix, key = ngrams(tokens, bounds, length)
+                order = np.argsort(key)
+                begins = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+                n = np.add.reduceat(np.repeat(learned[first:first + len(bounds) - 1], np.diff(bounds))[order], begins)
+                at = order[begins]
+                yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(suffix[at]), pa.array(n)], names=["context", "suffix", "n"])
+
+    return (texts.select("text", "learned").mapInArrow(run, "context bigint, suffix bigint, n bigint")
+            .groupBy("context", "suffix").agg(F.sum("n").alias("n")))
+
+
+def word_table(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """Columns key, log (log10 probability) and word_n (count) of every word, and the numbers of tokens and types learned."""
+    words = saved(count_ngrams(texts, 1), "words")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    count, taken = discounted(F.col("n"), words)
     # What the discounts take from seen words is the share of unseen ones; there is always some.
-    seen = 1 - sum(small.get(r, 0) * r * (1 - factors[r]) for r in range(1, SMALL + 1)) / max(tokens, 1)
+    seen = 1 - taken / max(tokens, 1)
     unseen = 1 - seen if seen < 1 else 1 / (tokens + 1)
-    model = KatzModel([first], words, tokens, types, factors, unseen, seen)
-    small_factor = lambda f, n: np.where(n <= SMALL, f[np.minimum(n, SMALL)], 1.0)
-    chance = small_factor(factors, first.counts) * first.counts / max(tokens, 1) * (1 - unseen) / seen
-    first.logs = np.log10(chance)
-    first.backoff = np.zeros(len(first.keys))
+    chance = F.when(F.col("n") > 0, count / max(tokens, 1) * ((1 - unseen) / seen)).otherwise(unseen)
+    return words.select(F.col("suffix").alias("key"), F.log10(chance).alias("log"), F.col("n").alias("word_n")), tokens, types
+
+
+def longer_table(texts: DataFrame, lower: DataFrame, length: int) -> DataFrame:
+    """Like ``word_table`` for n-grams: key, log10 probability of the last word after the others, and that word's count."""
+    below = lower.select(F.col("key").alias("suffix"), F.col("log").alias("below"), "word_n")
+    found = saved(count_ngrams(texts, length).join(below, "suffix"), "ngrams")
+    count, _ = discounted(F.col("n"), found)
+    contexts = (found.where("n > 0").groupBy("context")
+                .agg(F.sum("n").alias("total"), F.sum(count).alias("given"), F.sum(F.pow(F.lit(10.0), "below")).alias("covered"))
+                # A context without anything left over would leave no room for other words.
+                .withColumn("total", F.col("total") + F.when(F.col("given") >= F.col("total") * (1 - 1e-9), 1.0).otherwise(0.0))
+                .select("context", "total", F.log10((1 - F.col("given") / F.col("total")) / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("backoff")))
+    log = F.when(F.col("n") > 0, F.log10(count / F.col("total"))).otherwise(F.coalesce("backoff", F.lit(0.0)) + F.col("below"))
+    return found.join(contexts, "context", "left").select(ngram_key(F.col("context"), F.col("suffix"), length).alias("key"), log.alias("log"), "word_n")
+
+
+def model_table(texts: DataFrame, longest: int = 3) -> tuple[DataFrame, int, int]:
+    """The table of the longest n-grams of texts (columns text, learned), and the numbers of tokens and types learned."""
+    table, tokens, types = word_table(texts)
     for length in range(2, longest + 1):
-        lower = model.orders[-1]
-        if not len(lower.keys):
-            break
-        counts = saved(count_ngrams(texts, model.orders), "ngrams")
-        order, small = kept_order(counts, tokens, most_ngrams)
-        context, word = order.keys >> 32, order.keys & 0xFFFFFFFF
-        # How often the context is followed by anything: by its own count, as every text's end begins the next.
-        total = lower.counts[context]
-        share = small_factor(discounts(small), order.counts) * order.counts / total
-        given = np.bincount(context, share, len(lower.keys))
-        # A context without anything left over would leave no room for other words.
-        full = given >= 1 - 1e-9
-        share = np.where(full[context], share * total / (total + 1.0), share)
-        given = np.bincount(context, share, len(lower.keys))
-        below = 10 ** lower_logs(model.orders, context, word)
-        covered = np.bincount(context, below, len(lower.keys))
-        order.logs, order.backoff = np.log10(share), np.zeros(len(order.keys))
-        lower.backoff = np.log10((1 - given) / np.maximum(1 - covered, 1e-12))
-        model.orders.append(order)
-    return model
-
-
-def lower_logs(orders: list[Order], context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """log10 P(word | context without its first word), by recursion down the orders."""
-    if len(orders) == 1:
-        return orders[0].logs[word]
-    # The context's key holds its last word; shorter contexts are found from the end.
-    shorter = shortened(orders, context)
-    keys = np.where(shorter >= 0, shorter << 32 | word, -1)
-    at = places(orders[-1].keys, keys)
-    backed = lower_logs(orders[:-1], shorter, word) + np.where(shorter >= 0, orders[-2].backoff[shorter], 0)
-    return np.where(at >= 0, orders[-1].logs[at] if len(orders[-1].keys) else 0, backed)
-
-
-def shortened(orders: list[Order], ngram: np.ndarray) -> np.ndarray:
-    """The index, one order below, of each n-gram of the last order without its first word."""
-    word = orders[-1].keys[ngram] & 0xFFFFFFFF
-    if len(orders) == 2:
-        return word
-    start = shortened(orders[:-1], orders[-1].keys[ngram] >> 32)
-    return places(orders[-2].keys, start << 32 | word)
-
-
-def score(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """Score columns (row, text): ``row``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-    Kept n-grams are looked up on the executors. Words too rare to be kept are
-    joined with the word table; being rare, none of them is a hot key.
-    """
-    held = docs.sparkSession.sparkContext.broadcast(model.orders)
-
-    def known_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = held.value
-        for batch in batches:
-            parts = []
-            for _, tokens, bounds in token_arrays(batch.column(1)):
-                logs, word = ngram_logs(tokens, bounds, orders)
-                kept, counts = word >= 0, np.zeros(len(tokens))
-                counts[kept] = np.log10(orders[0].counts[word[kept]] + 1.0)
-                sums = [np.add.reduceat(v, bounds[:-1]) for v in (logs, counts, kept.astype(np.int64))]
-                parts.append((np.diff(bounds), *sums))
-            columns = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0)] * 4
-            kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                                             names=["row", "n_tokens", "logs", "counts", "kept"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for first, tokens, bounds in token_arrays(batch.column(1)):
-                rare = np.flatnonzero(places(held.value[0].keys, tokens) < 0)
-                doc = np.searchsorted(bounds, rare, side="right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(rows[first + doc]), pa.array(tokens[rare])], names=["row", "word"])
-
-    parts = docs.select("row", "text").mapInArrow(known_parts, "row bigint, n_tokens bigint, logs double, counts double, kept bigint")
-    rare = (docs.select("row", "text").mapInArrow(rare_words, "row bigint, word bigint")
-            .join(model.words.select(F.col("key").alias("word"), "n"), "word", "left")
-            .groupBy(F.col("row").alias("of"))
-            .agg(F.sum(model.word_log(F.col("n"))).alias("rare_logs"),
-                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_counts"), F.count("n").alias("rare_known")))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    size = float(np.log10(model.tokens + model.types + 1))
-    return (parts.join(rare, F.col("row") == F.col("of"), "left")
-            .select("row", "n_tokens", (F.col("kept") + zero("rare_known")).alias("n_known"),
-                    (F.col("counts") + zero("rare_counts") - F.col("n_tokens") * F.lit(size)).alias("base_score"),
-                    (F.col("logs") + zero("rare_logs")).alias("score")))
+        table = longer_table(texts, table, length)
+    return table, tokens, types
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -266,7 +137,7 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 7 == 2
 
 
-def document_scores(docs: DataFrame, **settings) -> DataFrame:
+def document_scores(docs: DataFrame, longest: int = 3) -> DataFrame:
     """Learn from the documents that are not held out, and score all.
 
     Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``,
@@ -274,7 +145,21 @@ def document_scores(docs: DataFrame, **settings) -> DataFrame:
     model) and ``score`` (log10 probability of the whole text). Null texts are empty.
     """
     rows = numbered(docs, "doc_id", "text")
-    model = train(docs.where(~held_out()).select(F.col("text").cast("string").alias("text")), **settings)
-    found = score(rows, model).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
-    return found.join(rows.select("row", "id"), "row").select(
-        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    # Null ids are neither held out nor learned from.
+    table, tokens, types = model_table(rows.select("text", F.coalesce(~held_out("id"), F.lit(False)).alias("learned")), longest)
+
+    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column(0).to_numpy()
+            for first, found, bounds in token_arrays(batch.column(1)):
+                _, _, key = ngrams(found, bounds, longest)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(row[first:first + len(bounds) - 1], np.diff(bounds))), pa.array(key)],
+                                                 names=["of", "key"])
+
+    size = float(np.log10(tokens + types + 1))
+    scores = (rows.select("row", "text").mapInArrow(lookups, "of bigint, key bigint").join(table, "key").groupBy("of")
+              .agg(F.count("*").alias("n_tokens"), F.count_if(F.col("word_n") > 0).alias("n_known"),
+                   F.sum(F.log10(F.col("word_n") + 1.0) - size).alias("base_score"), F.sum("log").alias("score")))
+    return scores.join(rows.select("row", "id"), F.col("of") == F.col("row")).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
+        F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

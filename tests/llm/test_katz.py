@@ -5,11 +5,10 @@ import random
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
-from lodgeflow.llm.katz import document_scores, ngram_logs, token_arrays, train
+from lodgeflow.llm.katz import document_scores, model_table, ngrams, token_arrays
 
 
 def sentences(n):
@@ -24,23 +23,32 @@ def sentences(n):
     return out
 
 
-@pytest.mark.parametrize("most", [1 << 22, 300, 60])
-def test_probabilities_after_any_context_sum_to_one(spark, most):
-    model = train(spark.createDataFrame([(t,) for _, t in sentences(400)], "text string"), most_ngrams=most)
-    assert len(model.orders) == 3
-    alone = {r.key: r.log for r in model.words.select("key", model.word_log(model.words.n).alias("log")).collect()}
-    words = np.array([*alone, 12345])
-    own = np.array([*alone.values(), math.log10(model.unseen)])
-    assert (10 ** own).sum() == pytest.approx(1)
-    for context in ("", "w1", "w1 w6", "w6 w7", "rare1 w2", "w2 rare3", "neverseen"):
-        _, tokens, _ = next(iter(token_arrays(pa.array([context]))))
-        total = 0.0
-        for word, log in zip(words, own):
-            logs, index = ngram_logs(np.append(tokens[:-1], word), np.array([0, len(tokens)]), model.orders)
-            total += 10 ** (logs[-1] + (0 if index[-1] >= 0 else log))
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_probabilities_after_any_context_sum_to_one(spark, longest):
+    learned = [t for _, t in sentences(400)]
+    words = sorted({w for t in learned for w in t.lower().split()}) + ["unknown"]
+    contexts = ("", "w1", "w1 w6", "w6 w7", "rare1 w2", "w2 rare3", "neverseen")
+    probes = {c: [c, *(f"{c} {w}" for w in words)] for c in contexts}
+    rows = [(t, True) for t in learned] + [(t, False) for ts in probes.values() for t in ts]
+    table, _, _ = model_table(spark.createDataFrame(rows, "text string, learned boolean"), longest)
+    logs = {r.key: r.log for r in table.collect()}
+    for context, texts in probes.items():
+        # The word after the context; for the context alone, the end of the text.
+        at, total = len(context.split()), 0.0
+        for text in texts:
+            _, tokens, bounds = next(iter(token_arrays(pa.array([text]))))
+            total += 10 ** logs[int(ngrams(tokens, bounds, longest)[2][at])]
         assert total == pytest.approx(1, rel=1e-9)
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    rows = [(i, "a b " * 8000) for i in range(350)] + [(1000 + i, f"x{i} y{i}") for i in range(20)]
+    found = document_scores(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).where("doc_id >= 1000 and not held_out").collect()
+    assert found[0].train_tokens > 1 << 22
+    # Each second word always follows the first, and then the text ends.
+    assert all(r.score > -5 for r in found)
+
+
 def test_scores(spark):
     rows = sentences(700) + [(900, None), (901, ""), (902, "new words only"), (903, "w1 W6"), (903, "w1 W6")]
     tokens_of = lambda t: [*(t or "").lower().split(), None]
