@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm import (
-    byte_repeats, decontamination, embeddings, katz, language, mixing, page_text, shared_passages, simhash, token_files,
+    byte_repeats, decontamination, embeddings, katz, language, mixing, page_text, quality, shared_passages, simhash, token_files,
 )
 from lodgeflow.session import new_work_dir
 
@@ -79,3 +79,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-ids")
     token_files.write_token_files(table(spark, data_dir, "documents"), path, default_tokenizer())
     return token_files.document_checksums(spark, path)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from the labelled ones."""
+    return quality.document_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
