@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm import (
-    byte_repeats, decontamination, embeddings, katz, language, mixing, page_text, quality, shared_passages, simhash, token_files,
+    byte_repeats, decontamination, embeddings, katz, language, lexical_search, mixing, page_text, quality, shared_passages, simhash, token_files,
 )
 from lodgeflow.session import new_work_dir
 
@@ -81,6 +81,11 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.document_checksums(spark, path)
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good every document is, learned from the labelled ones."""
     return quality.document_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
