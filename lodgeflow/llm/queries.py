@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm import (
-    byte_repeats, decontamination, embeddings, katz, language, lexical_search, mixing, page_text, quality, shared_passages, simhash, token_files,
+    byte_repeats, decontamination, embeddings, katz, language, lexical_search, mixing, page_text, quality, shared_passages, simhash,
+    token_alignment, token_files,
 )
 from lodgeflow.session import new_work_dir
 
@@ -20,8 +21,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,14 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.document_checksums(spark, path)
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers correspond in every document."""
+    aligned = token_alignment.align_tokenizers(table(spark, data_dir, "documents"), default_tokenizer(), default_tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that rank highest for each benchmark item."""
     return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
