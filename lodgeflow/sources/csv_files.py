@@ -8,7 +8,7 @@ null is written as a bare empty cell and empty text as a quoted empty cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,26 @@ def read_feeds_csv(spark: SparkSession, hotel_path: str, reservation_path: str,
                           read_feed_csv(spark, reservation_path, multi_line)])
 
 
+def csv_cell(value: Column) -> Column:
+    """A value as CSV text: null is bare and empty, empty text and text that a reader could misread is quoted."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'^\z|[,"\r\n]|^\s|\s\z'), quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write a table as CSV files with a header, replacing earlier output."""
-    (df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
-     .csv(path, **WRITE_OPTIONS))
+    """Write a table of text and numbers as CSV files with a header each, replacing earlier output.
+
+    Spark's own CSV writer leaves cells bare whose only special feature is a space at
+    an edge, which many readers trim, so lines are put together here. A task's rows are
+    numbered in the order in which they are written, which tells where each file starts.
+    A table without rows gives an empty file.
+    """
+    line = F.concat_ws(",", *[csv_cell(df[c]) for c in df.columns])
+    header = F.concat_ws(",", *[csv_cell(F.lit(c)) for c in df.columns])
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    lines = df.select(F.when(place % max_records_per_file == 0, F.concat_ws("\n", header, line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).text(path)
 
 
 def read_bookings_csv(spark: SparkSession, path: str) -> DataFrame:
