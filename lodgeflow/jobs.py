@@ -9,6 +9,7 @@ read).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.ml import PipelineModel
@@ -25,7 +26,7 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings as merge_feeds
 from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as normalize_hotel
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
-from lodgeflow.plans import drop_merge, estimates, full_run, models, stay_reports
+from lodgeflow.plans import drop_merge, estimates, full_run, models, month_table, stay_reports
 from lodgeflow.sources import csv_files
 from lodgeflow.functions.columns import (cancel_flag, month_name, month_number, parse_double, parse_int,
                                          period_label, round_cents)
@@ -362,6 +363,12 @@ def bookings_deduplicated_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def bookings_month_refresh(spark: SparkSession, data_dir: str,
+                           since: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """A bookings table stored by arrival month, refreshed with the rows landed from ``since`` on; one row per month."""
+    return month_table.refresh_since(spark, new_work_dir(spark, "bookings-by-month"), *_feeds(spark, data_dir), since)
+
+
 # ---------------------------------------------------------------- estimates and models
 
 def approx_distinct_guests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

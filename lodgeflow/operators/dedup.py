@@ -3,25 +3,17 @@
 ``latest_per_key`` keeps one row per key with a partially aggregated
 ``max_by``, so each map task already drops superseded versions it sees before
 the shuffle. ``upsert_latest`` merges such rows into a keyed table, split into
-hash buckets of the key. A merge writes new files for the buckets its updates
-touch and then publishes a small manifest that says which files hold each bucket, and
-how many buckets there are. Readers follow the newest complete manifest, so a merge
-that stops half-way changes nothing, and a repeated one starts afresh.
+hash buckets of the key, and rewrites only the buckets that hold updated keys.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lodgeflow.sources.paths import complete_children
+from lodgeflow.operators.parts import new_manifest, newest_manifest, publish, stored_rows, write_parts
 
 BUCKET = "_key_bucket"
-VERSION = "version="
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
@@ -45,53 +37,26 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def newest_manifest(spark: SparkSession, target_path: str) -> dict | None:
-    """The newest completely written manifest, or None before the first merge."""
-    names = complete_children(spark, f"{target_path}/manifest", VERSION)
-    if not names:
-        return None
-    newest = max(names, key=lambda n: int(n.removeprefix(VERSION).split("-")[0]))
-    return json.loads(spark.read.text(f"{target_path}/manifest/{newest}").first()[0])
-
-
-def stored_rows(spark: SparkSession, target_path: str, manifest: dict, buckets: set[int] | None = None) -> DataFrame:
-    """The rows of the given buckets, or of all."""
-    schema = StructType.fromJson(manifest["schema"])
-    paths = [f"{target_path}/data/{folder}/{BUCKET}={b}" for b, folder in manifest["folders"].items()
-             if buckets is None or int(b) in buckets]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def publish(spark: SparkSession, target_path: str, manifest: dict, folder: str) -> None:
-    """Write a manifest; readers see the merge once it is complete."""
-    (spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1)
-     .write.text(f"{target_path}/manifest/{VERSION}{manifest['version']}-{folder}"))
-
-
 def upsert_latest(spark: SparkSession, updates: DataFrame, target_path: str, key: str,
                   order_col: str, buckets: int = 64) -> None:
     """Merge ``updates`` into the table at ``target_path``: per key, the newest row wins.
 
     A stored row is replaced only by a strictly newer one, so applying the same
-    updates again, or older ones, changes nothing. ``buckets`` sets how finely a new
-    table is split; an existing one keeps the number it was made with. Files that a
-    merge supersedes stay for readers that still use them.
+    updates again, or older ones, changes nothing. ``buckets`` sets how finely the
+    table is split. A merge that asks for more buckets than an existing table has
+    splits all of it anew, so tables can grow; one that asks for fewer keeps the number.
     """
-    manifest = newest_manifest(spark, target_path) or {
-        "version": 0, "buckets": buckets, "folders": {}, "schema": updates.schema.jsonValue()}
-    latest = latest_per_key(updates, key, order_col)
+    manifest = newest_manifest(spark, target_path) or new_manifest(updates.schema, BUCKET, buckets=buckets)
+    grown = buckets > manifest["buckets"]
+    manifest = {**manifest, "buckets": max(buckets, manifest["buckets"])}
     bucket = key_bucket(key, manifest["buckets"])
     # At most as many numbers as the table has buckets.
-    touched = {r[0] for r in updates.select(bucket).distinct().collect()}
+    touched = {str(b) for b in range(buckets)} if grown else {str(r[0]) for r in updates.select(bucket).distinct().collect()}
+    latest = latest_per_key(updates, key, order_col)
     if manifest["folders"]:
-        latest = latest_per_key(stored_rows(spark, target_path, manifest, touched).unionByName(latest), key, order_col)
-    folder = uuid.uuid4().hex
-    if touched:
-        (latest.withColumn(BUCKET, bucket).repartition(min(len(touched), manifest["buckets"]), BUCKET)
-         .write.partitionBy(BUCKET).parquet(f"{target_path}/data/{folder}"))
-    manifest["version"] += 1
-    manifest["folders"] |= {str(b): folder for b in sorted(touched)}
-    publish(spark, target_path, manifest, folder)
+        stored = stored_rows(spark, target_path, manifest, None if grown else touched)
+        latest = latest_per_key(stored.unionByName(latest), key, order_col)
+    publish(spark, target_path, write_parts(latest.withColumn(BUCKET, bucket), target_path, manifest, touched))
 
 
 def read_keyed_table(spark: SparkSession, target_path: str) -> DataFrame:

@@ -32,3 +32,10 @@ def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
         if child.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
             names.append(child.getName())
     return names
+
+
+def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names in a folder that start with ``prefix``; none if there is no such folder."""
+    fs, root = _fs_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return [name for name in names if name.startswith(prefix)]

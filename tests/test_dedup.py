@@ -56,7 +56,26 @@ def test_drop_exact_repeats_keeps_null_rows_once(spark):
         [("x", None), ("x", ""), (None, None)], key=str)
 
 
-def test_upsert_keeps_its_bucket_count_and_takes_an_empty_first_batch(spark):
+def test_one_bucket_is_written_by_several_tasks_and_buckets_grow(spark):
+    target, settings = new_work_dir(spark, "test-upsert"), {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.files.maxPartitionBytes": "64k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    table = spark.range(0, 40_000, numPartitions=4).selectExpr("sha2(cast(id as string), 256) as Booking_ID", "'0' as booking_status", "'1' as avg_price_per_room", "timestamp_seconds(id) as landed_at")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        upsert_latest(spark, table, target, "Booking_ID", "landed_at", buckets=1)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    folders = lambda: {f.split("/")[-2]: 0 for f in read_keyed_table(spark, target).inputFiles()}
+    assert len(read_keyed_table(spark, target).inputFiles()) > 1 and list(folders()) == ["_key_bucket=0"]
+    newer = table.limit(10).selectExpr("Booking_ID", "'1' as booking_status", "avg_price_per_room", "landed_at + interval 1 day as landed_at")
+    upsert_latest(spark, newer, target, "Booking_ID", "landed_at", buckets=8)
+    found = read_keyed_table(spark, target)
+    assert len(folders()) == 8 and found.count() == 40_000 and found.where("booking_status = '1'").count() == 10
+
+
+def test_upsert_takes_an_empty_first_batch(spark):
     table, target = spark.createDataFrame(ROWS, SCHEMA), new_work_dir(spark, "test-upsert")
     upsert_latest(spark, table.limit(0), target, "Booking_ID", "landed_at", buckets=4)
     assert read_keyed_table(spark, target).count() == 0
