@@ -26,7 +26,8 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.feeds import merge_bookings as merge_feeds
 from lodgeflow.plans.feeds import negative_nights, normalize_hotel_bookings as normalize_hotel
 from lodgeflow.plans.feeds import normalize_reservations as normalize_reservation_feed
-from lodgeflow.plans import drop_merge, estimates, full_run, models, month_table, stay_reports
+from lodgeflow.plans import (cancellations, drop_merge, estimates, full_run, going_rates, guest_privacy, models, month_table,
+                             revenue_totals, shared_guests, stay_reports)
 from lodgeflow.sources import csv_files
 from lodgeflow.functions.columns import (cancel_flag, month_name, month_number, parse_double, parse_int,
                                          period_label, round_cents)
@@ -369,6 +370,51 @@ def bookings_month_refresh(spark: SparkSession, data_dir: str,
     return month_table.refresh_since(spark, new_work_dir(spark, "bookings-by-month"), *_feeds(spark, data_dir), since)
 
 
+# ---------------------------------------------------------------- rates, cancellations, subtotals and closings
+
+def going_rate_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return going_rates.going_rate_at_booking(*_feeds(spark, data_dir))
+
+
+def time_to_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.time_to_cancellation(read_reservations(spark, data_dir))
+
+
+def cancellation_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.cancellation_traits(read_hotel(spark, data_dir))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue with all subtotals, written as a table."""
+    return write_work_table(revenue_totals.revenue_cube(*_feeds(spark, data_dir)), "revenue-cube")
+
+
+def revenue_closing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of all month-end closings, written as a table."""
+    return write_work_table(revenue_totals.revenue_closing_ledger(*_feeds(spark, data_dir)), "ledger")
+
+
+# ---------------------------------------------------------------- guests
+
+def shared_guests_by_date_range(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2023, 6, 1),
+                                last: dt.date = dt.date(2023, 8, 31)) -> DataFrame:
+    """Guests that hotels share among arrivals from ``first`` to ``last``, estimated from summaries stored per hotel and date."""
+    path = new_work_dir(spark, "guest-summaries")
+    shared_guests.write_guest_summaries(read_hotel(spark, data_dir), path)
+    return shared_guests.shared_guests(spark, path, first, last)
+
+
+def hotel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_guests.hotel_recommendations(read_hotel(spark, data_dir))
+
+
+def guest_address_retention(spark: SparkSession, data_dir: str,
+                            limit: dt.datetime = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Write the delivered files and the hotel feed without guest addresses older than ``limit``; return the files."""
+    write_work_table(guest_privacy.clean_hotel_rows(read_hotel(spark, data_dir), limit), "hotel-cleaned")
+    return write_work_table(guest_privacy.clean_drops(read_drops(spark, data_dir), limit), "drops-cleaned")
+
+
 # ---------------------------------------------------------------- estimates and models
 
 def approx_distinct_guests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ def _snapshot_query(totals: DataFrame, base: str, checkpoint: str, trigger: Trig
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def _append_query(rows: DataFrame, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def append_query(rows: DataFrame, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Append each batch's rows to a table exactly once."""
     return (rows.writeStream.format("parquet").outputMode("append").option("path", table)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
@@ -126,19 +127,19 @@ def start_bookings_append(hotel: DataFrame, reservations: DataFrame, table: str,
                           trigger: Trigger | None = None) -> StreamingQuery:
     """Append every landed feed row, normalized, to the bookings table exactly once."""
     rows = streaming_bookings(hotel, reservations).select(*BOOKINGS_COLUMNS)
-    return _append_query(rows, table, checkpoint, trigger or run_once())
+    return append_query(rows, table, checkpoint, trigger or run_once())
 
 
 def start_negative_nights_alerts(hotel: DataFrame, reservations: DataFrame, table: str, checkpoint: str,
                                  trigger: Trigger | None = None) -> StreamingQuery:
     """Append each landed booking with a negative night count, with its landing time, to an alert table."""
     rows = negative_nights(streaming_bookings(hotel, reservations, keep=["landed_at"]))
-    return _append_query(rows.select(*BOOKINGS_COLUMNS, "landed_at"), table, checkpoint, trigger or run_once())
+    return append_query(rows.select(*BOOKINGS_COLUMNS, "landed_at"), table, checkpoint, trigger or run_once())
 
 
 def start_quarantine(drops: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Append the unreadable records of each landed file, with their reason, to the quarantine table."""
-    return _append_query(quarantine_rows(checked_records(drops)), table, checkpoint, trigger or run_once())
+    return append_query(quarantine_rows(checked_records(drops)), table, checkpoint, trigger or run_once())
 
 
 # ---------------------------------------------------------------- running totals
@@ -176,6 +177,19 @@ def start_revenue_by_landing_day(hotel: DataFrame, reservations: DataFrame, repo
     return _snapshot_query(totals, report, checkpoint, trigger or run_once())
 
 
+def start_delivery_bursts(drops: DataFrame, report: str, checkpoint: str, quiet_hours: int = 24,
+                          trigger: Trigger | None = None) -> StreamingQuery:
+    """Group delivered files into bursts, per feed, that ``quiet_hours`` without a file separate; publish all bursts after each batch.
+
+    A file read late joins the burst it falls into, and may join two bursts into one. State is one row per burst.
+    """
+    # Spark joins sessions that just touch, so the gap ends a microsecond early.
+    gap = f"{quiet_hours * 3_600_000_000 - 1} microseconds"
+    bursts = (drops.select("feed", "landed_at").groupBy("feed", F.session_window("landed_at", gap))
+              .agg(F.min("landed_at").alias("burst_start"), F.max("landed_at").alias("burst_end"), F.count("*").alias("files")))
+    return _snapshot_query(bursts.select("feed", "burst_start", "burst_end", "files"), report, checkpoint, trigger or run_once())
+
+
 # ---------------------------------------------------------------- keyed merges
 
 def start_reservation_upsert(reservations: DataFrame, target: str, checkpoint: str,
