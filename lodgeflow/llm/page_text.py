@@ -2,8 +2,8 @@
 
 Spark counts, per host, on how many different pages every element subtree occurs, in
 articles and around them. Subtrees that recur across many pages of their host are template:
-menus, notices and banners, whatever the site calls them. They are deleted along with the
-parts that their tag or class names as no main text.
+menus, notices and banners, whatever the site calls them. Single headings and paragraphs may recur in
+articles. Templates are deleted along with the parts that their tag or class names as no main text.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME_PARTS = re.compile(r"[^a-z]+")
+TITLE = re.compile(r"<(?:h1|article|main)[\s>]", re.I)
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -33,8 +34,11 @@ ASIDE = frozenset("head title script style noscript template iframe object svg c
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
                         "cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related respond share sharing sidebar "
                         "signup social sponsor sponsored subscribe toolbar".split())
+# Words that may stand beside those in a name of several words, as in site-footer. Any other word makes it a name of its own, as in has-sidebar.
+BESIDE_NAMES = frozenset("area bar block bottom box container global inner item left list main outer page primary right secondary section site top widget wrap wrapper".split())
 MAIN = frozenset(("article", "main"))
-# Items and cells that say the same on many pages are still part of an article's list or table, unless they are links.
+# Headings, paragraphs, items and cells that say the same on many pages are still part of the text around them.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 ITEMS = frozenset("li dt dd tr td th tbody thead tfoot caption".split())
 # A start tag of the first kind ends an open element of the second.
 CLOSES = {tag: frozenset(("p",)) for tag in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()}
@@ -48,6 +52,7 @@ class Page:
     def __init__(self, source: str):
         # Each element: tag, start, end, parent, whether it or a parent is no main text, whether it lies in an article.
         self.source, self.elements, self.texts = source, [["", 0, len(source), -1, False, False]], []
+        by_name: list[int] = []
         open_elements, at = [0], 0
         while token := TOKEN.search(source, at):
             start, tag = token.start(), (token[2] or "").lower()
@@ -71,9 +76,12 @@ class Page:
                 self.texts.append((-1, -1, open_elements[-1]))
             if tag in VOID:
                 continue
-            parent = self.elements[open_elements[-1]]
-            aside = parent[4] or self.is_aside(tag, token[3], parent[5])
-            self.elements.append([tag, start, len(source), open_elements[-1], aside, parent[5] or tag in MAIN])
+            in_article = self.elements[open_elements[-1]][5]
+            unnamed = tag in ASIDE or tag == "header" and not in_article
+            named = tag not in ("html", "body") and tag not in MAIN and self.is_named_aside(token[3])
+            if named and not unnamed:
+                by_name.append(len(self.elements))
+            self.elements.append([tag, start, len(source), open_elements[-1], unnamed or named, in_article or tag in MAIN])
             open_elements.append(len(self.elements) - 1)
             if tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
@@ -82,6 +90,27 @@ class Page:
                 self.close(open_elements, len(open_elements) - 1, at, at)
         if at < len(source):
             self.texts.append((at, len(source), open_elements[-1]))
+        if by_name:
+            self.spare_main_text(by_name)
+        for e in self.elements[1:]:
+            e[4] = e[4] or self.elements[e[3]][4]
+
+    def spare_main_text(self, by_name: list[int]) -> None:
+        """Keep parts in spite of their names if they hold most of the page's text and its title, or nearly all of it."""
+        sizes, deleted = [0] * len(self.elements), [False] * len(self.elements)
+        for k in set(range(1, len(self.elements))).difference(by_name):
+            deleted[k] = self.elements[k][4]
+        for k, e in enumerate(self.elements[1:], 1):
+            deleted[k] = deleted[k] or deleted[e[3]]
+        for start, end, element in self.texts:
+            if start >= 0 and not deleted[element]:
+                sizes[element] += sum(map(len, self.source[start:end].split()))
+        for k in range(len(self.elements) - 1, 0, -1):
+            sizes[self.elements[k][3]] += sizes[k]
+        for k in by_name:
+            _, start, end, *_ = self.elements[k]
+            if 10 * sizes[k] > 9 * sizes[0] or 2 * sizes[k] > sizes[0] and TITLE.search(self.source, start + 1, end):
+                self.elements[k][4] = False
 
     def close(self, open_elements: list[int], k: int, start: int, end: int) -> None:
         for inner in open_elements[k + 1:]:
@@ -92,21 +121,24 @@ class Page:
         del open_elements[k:]
 
     @staticmethod
-    def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-        """Whether a tag or its names mark a part as no main text; an article's own header holds its title."""
-        if tag in ASIDE or tag == "header" and not in_article:
-            return True
-        if tag in ("html", "body") or tag in MAIN or not attributes:
-            return False
-        return any(not ASIDE_NAMES.isdisjoint(NAME_PARTS.split("".join(m).lower())) for m in NAMES.findall(attributes))
+    def is_named_aside(attributes: str) -> bool:
+        """Whether one of the names in an element's class, id or role marks it as no main text."""
+        for found in NAMES.findall(attributes) if attributes else ():
+            for name in "".join(found).lower().split():
+                words = {w for w in NAME_PARTS.split(name) if w}
+                if not ASIDE_NAMES.isdisjoint(words) and words <= ASIDE_NAMES | BESIDE_NAMES:
+                    return True
+        return False
 
     def subtrees(self, host: int = 0) -> Iterator[tuple[int, int]]:
         """Element and hash, different for each host, of every subtree that may be template and is not deleted by its names."""
-        for k, (tag, start, end, _, aside, in_article) in enumerate(self.elements):
+        for k, (tag, start, end, parent, aside, in_article) in enumerate(self.elements):
             if not tag or aside or tag in INLINE or tag in ("html", "body", "head"):
                 continue
             source = self.source[start:end]
-            if not in_article or tag not in ITEMS or "<a " in source:
+            if tag in PROSE and (in_article or self.elements[parent][0] not in ("", "html", "body") and "<a " not in source):
+                continue
+            if tag not in ITEMS or "<a " in source:
                 yield k, xxhash.xxh64_intdigest(source.encode("utf-8", "surrogatepass"), host & (1 << 64) - 1) - (1 << 63)
 
     def text(self, template: set[int], host: int = 0) -> str:

@@ -44,3 +44,21 @@ def test_templates_do_not_depend_on_the_size_of_the_host(spark):
     rows = [(i, "http://a.example/", ("<div>Seasonal offer</div>" if i < 6 else "") + f"<p>Story {i}</p>") for i in range(900)]
     found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}" for i in range(900)}
+
+
+def test_names_that_only_mention_a_part_keep_their_text():
+    story = "<h1>Title</h1><p>The whole story of the day.</p>"
+    for name in ("has-sidebar", "post comments-open", "banner-story", "banner", "Sidebar"):
+        assert text(f"<div class='{name}'>{story}</div>") == "Title The whole story of the day."
+        assert text(f"<nav>Menu</nav><div class='{name}'>{story}</div><div>tail</div>") == "Title The whole story of the day. tail"
+    for name in ("comments", "comment-list", "top ad", "site_footer", "cookie-banner"):
+        assert text(f"<div>{story}</div><div class='{name}'><p>I liked it much more than the story of yesterday, which was dull.</p></div>") == "Title The whole story of the day."
+
+
+def test_recurring_headings_stay_and_recurring_notices_go(spark):
+    notice = "<div class='x1'><h2>Win a pan</h2><p>Only this week.</p></div>"
+    recipe = "<h1>Soup {0}</h1><h2>Ingredients</h2><p>Serves four.</p><ul><li>salt</li><li>herb {0}</li></ul>{1}<ul><li><a href='/'>More soups</a></li></ul>"
+    rows = [(i, f"http://a.example/{i}", f"<body><article>{recipe.format(i, notice)}</article>") for i in range(5)]
+    rows += [(10 + i, f"http://b.example/{i}", f"<body><div class='content'>{recipe.format(i, notice)}</div>") for i in range(5)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Soup {i % 10} Ingredients Serves four. salt herb {i % 10}" for i in [*range(5), *range(10, 15)]}
