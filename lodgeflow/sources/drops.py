@@ -66,26 +66,29 @@ def header_cells(body: Column) -> Column:
 
 
 def drop_records(drops: DataFrame) -> DataFrame:
-    """One row per record of every delivered file: its number, header and cells.
+    """One row per record of every delivered file: its number, its cells and where its file has which column.
 
-    ``record_no`` counts non-blank records after the header from 1.
+    ``record_no`` counts non-blank records after the header from 1. The header is searched once per
+    file; its records carry only its ``width`` and the ``places`` of ``DROP_COLUMNS``, 0 where one is missing.
     """
     parsed = drops.select("drop_id", "feed", split_records(F.col("body")).alias("_recs"))
     parsed = parsed.select("drop_id", "feed",
-                           split_cells(F.get(F.col("_recs"), 0)).alias("header"),
+                           split_cells(F.get(F.col("_recs"), 0)).alias("_header"),
                            F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_rows"))
-    exploded = parsed.select("drop_id", "feed", "header", F.posexplode("_rows").alias("_pos", "_rec"))
+    found = parsed.select("drop_id", "feed", "_rows", F.size("_header").alias("width"),
+                          F.array(*[F.array_position("_header", F.lit(c)).cast("int") for c in DROP_COLUMNS]).alias("places"))
+    exploded = found.select("drop_id", "feed", "width", "places", F.posexplode("_rows").alias("_pos", "_rec"))
     return exploded.select("drop_id", "feed", (F.col("_pos") + 1).cast("int").alias("record_no"),
-                           "header", split_cells(F.col("_rec")).alias("cells"))
+                           "width", "places", split_cells(F.col("_rec")).alias("cells"))
 
 
 def cell(name: str) -> Column:
     """The cell under header ``name``; null when the file has no such column."""
-    return F.get(F.col("cells"), F.array_position(F.col("header"), F.lit(name)).cast("int") - 1)
+    return F.get(F.col("cells"), F.get("places", F.lit(DROP_COLUMNS.index(name))) - 1)
 
 
 def has_header_width() -> Column:
-    return F.size("cells") == F.size("header")
+    return F.size("cells") == F.col("width")
 
 
 def feed_drop_csv_scan(drops: DataFrame) -> DataFrame:

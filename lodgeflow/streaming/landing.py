@@ -46,7 +46,7 @@ from lodgeflow.schema import (
     HOTEL_TABLE_SCHEMA,
     RESERVATION_TABLE_SCHEMA,
 )
-from lodgeflow.session import ensure_checkpoint_dir
+from lodgeflow.session import ensure_checkpoint_dir, write_work_table
 from lodgeflow.sources.drops import checked_records
 from lodgeflow.sources.paths import complete_children, path_exists
 
@@ -202,6 +202,23 @@ def start_reservation_upsert(reservations: DataFrame, target: str, checkpoint: s
             .trigger(**(trigger or run_once())).start())
 
 
+def new_files(batch: DataFrame, handled: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The files of a batch that are no re-deliveries, and their drop_id, file_name, digest and length.
+
+    ``handled`` lists the files of earlier batches. Only such narrow lists are shuffled. The
+    re-deliveries, few beside all files, are written and left out by their ids,
+    so that file bodies stay where they are.
+    """
+    file = ["file_name", "digest", "length"]
+    keyed = batch.select("drop_id", "file_name", F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("length"))
+    firsts = keyed.groupBy(*file).agg(F.min("drop_id").alias("drop_id"))
+    if handled is not None:
+        firsts = firsts.join(handled.select(*file), file, "left_anti")
+    firsts = write_work_table(firsts, "new-files")
+    again = write_work_table(keyed.select("drop_id").join(firsts.select("drop_id"), "drop_id", "left_anti"), "redeliveries")
+    return batch.join(again, "drop_id", "left_anti"), firsts
+
+
 def start_drop_ingest(drops: DataFrame, out_dir: str, checkpoint: str,
                       trigger: Trigger | None = None) -> StreamingQuery:
     """Turn each landed file into bookings and quarantine rows once; skip files handled before.
@@ -218,15 +235,8 @@ def start_drop_ingest(drops: DataFrame, out_dir: str, checkpoint: str,
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        keyed = batch.select("drop_id", "file_name", F.sha2(F.col("body"), 256).alias("digest"),
-                             F.length("body").alias("length"))
-        firsts = keyed.groupBy("file_name", "digest", "length").agg(F.min("drop_id").alias("drop_id"))
-        if path_exists(spark, handled_dir):
-            earlier = spark.read.parquet(handled_dir).filter(F.col(SNAPSHOT) < batch_id)
-            firsts = firsts.join(earlier.select("file_name", "digest", "length"),
-                                 ["file_name", "digest", "length"], "left_anti")
-        firsts = firsts.checkpoint(eager=True)
-        fresh = batch.join(firsts.select("drop_id"), "drop_id", "left_semi")
+        handled = spark.read.parquet(handled_dir).filter(F.col(SNAPSHOT) < batch_id) if path_exists(spark, handled_dir) else None
+        fresh, firsts = new_files(batch, handled)
         checked = checked_records(fresh).checkpoint(eager=True)
         drop_bookings(checked).write.mode("overwrite").parquet(f"{bookings_dir}/{SNAPSHOT}={batch_id}")
         quarantine_rows(checked).write.mode("overwrite").parquet(f"{quarantine_dir}/{SNAPSHOT}={batch_id}")

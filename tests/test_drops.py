@@ -16,6 +16,7 @@ from lodgeflow.schema import BOOKINGS_COLUMNS
 from lodgeflow.session import new_work_dir
 from lodgeflow.sources import drops as D
 from lodgeflow.sources.tables import read_drops
+from lodgeflow.streaming.landing import new_files
 
 
 def _drops(spark, name="odd"):
@@ -160,3 +161,20 @@ def test_redelivered_files_are_left_out_without_moving_bodies(spark, capsys):
     capsys.readouterr()
     kept.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_file_bodies_stay_in_place_when_redeliveries_are_skipped(spark):
+    # Made-up deliveries: 2 repeats 1 within the batch, 4 repeats a file of an earlier one.
+    drops = spark.createDataFrame([(1, "f", "a,b"), (2, "f", "a,b"), (3, "f", "c"), (4, "g", "old"), (5, "h", "old")], "drop_id long, file_name string, body string")
+    fresh, firsts = new_files(drops, None)
+    assert {r.drop_id for r in fresh.collect()} == {1, 3, 4, 5} == {r.drop_id for r in firsts.collect()}
+    handled = firsts.where("drop_id = 4")
+    fresh, firsts = new_files(drops, handled)
+    assert {r.drop_id for r in fresh.collect()} == {1, 3, 5} == {r.drop_id for r in firsts.collect()}
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_records_carry_no_header_text(spark):
+    assert dict(D.drop_records(read_drops(spark, data_dir("odd"))).dtypes) == {
+        "drop_id": "bigint", "feed": "string", "record_no": "int", "width": "int", "places": "array<int>", "cells": "array<string>"}
