@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -66,5 +67,54 @@ def test_scores(spark):
     assert gain > 100
 
 
+def plain_katz(learned, longest, most=5):
+    """A function from a text's tokens to their log probability, by recursion over dictionaries of counts."""
+    grams = lambda tokens, k: [tuple((["<s>"] * k + tokens)[i + 1:i + k + 1]) for i in range(len(tokens))]
+    counts = [None] + [Counter(g for tokens in learned for g in grams(tokens, k)) for k in range(1, longest + 1)]
+
+    def factors(k):
+        n = Counter(counts[k].values())
+        rest, found = (most + 1) * n[most + 1] / n[1], {}
+        for r in range(1, most + 1):
+            turing = (r + 1) * n[r + 1] / n[r] if n[r] else 0
+            factor = (turing / r - rest) / (1 - rest) if rest < 1 and turing else 1
+            found[r] = factor if 0 < factor < 1 else 1
+        return found
+
+    kept = [None] + [{g: c * f.get(c, 1) for g, c in counts[k].items()} for k in range(1, longest + 1) for f in [factors(k)]]
+    total = sum(counts[1].values())
+    unseen = 1 - sum(kept[1].values()) / total or 1 / (total + 1)
+    after = [None] + [{} for _ in range(longest)]
+    for k in range(2, longest + 1):
+        for g in counts[k]:
+            after[k].setdefault(g[:-1], []).append(g)
+
+    @cache
+    def chance(gram):
+        k = len(gram)
+        if k == 1:
+            return kept[1][gram] / sum(kept[1].values()) * (1 - unseen) if gram in kept[1] else unseen
+        seen = after[k].get(gram[:-1])
+        if not seen:
+            return chance(gram[1:])
+        n, given = sum(counts[k][g] for g in seen), sum(kept[k][g] for g in seen)
+        n += given >= n * (1 - 1e-9)
+        if gram in counts[k]:
+            return kept[k][gram] / n
+        return (1 - given / n) / (1 - sum(chance(g[1:]) for g in seen)) * chance(gram[1:])
+
+    return lambda tokens: sum(math.log10(chance(g)) for g in grams(tokens, longest))
+
+
+@pytest.mark.parametrize("longest", [1, 2, 3])
+def test_scores_match_a_plain_model(spark, longest):
+    rows = sentences(500) + [(900, None), (901, "new words only"), (902, "w1 w6 unheard w7")]
+    tokens_of = lambda t: [*(t or "").lower().split(), None]
+    score = plain_katz([tokens_of(t) for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2], longest)
+    texts = dict(rows)
+    for r in document_scores(spark.createDataFrame(rows, "doc_id long, text string"), longest).collect():
+        assert r.score == pytest.approx(score(tokens_of(texts[r.doc_id])), rel=1e-9)
+
+
 def test_empty_table(spark):
     assert document_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
