@@ -30,6 +30,21 @@ SMALL = 5
 END = np.int64(0)
 
 
+# Spark's setting for removing the shuffle files of a query when it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a step's rows, read them back, and give free the shuffle files behind them, which nothing needs any more."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return saved(df, purpose)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
 def token_arrays(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, word hashes with an end token after every text, and the texts' bounds among them."""
     for first, end, data, offsets in pieces(texts):
@@ -100,7 +115,7 @@ def count_ngrams(texts: DataFrame, length: int) -> DataFrame:
 
 def word_table(texts: DataFrame) -> tuple[DataFrame, int, int]:
     """Columns key, log (log10 probability) and word_n (count) of every word, and the numbers of tokens and types learned."""
-    words = saved(count_ngrams(texts, 1), "words")
+    words = settled(count_ngrams(texts, 1), "words")
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     count, taken = discounted(F.col("n"), words)
     # What the discounts take from seen words is the share of unseen ones; there is always some.
@@ -113,7 +128,7 @@ def word_table(texts: DataFrame) -> tuple[DataFrame, int, int]:
 def longer_table(texts: DataFrame, lower: DataFrame, length: int) -> DataFrame:
     """Like ``word_table`` for n-grams: key, log10 probability of the last word after the others, and that word's count."""
     below = lower.select(F.col("key").alias("suffix"), F.col("log").alias("below"), "word_n")
-    found = saved(count_ngrams(texts, length).join(below, "suffix"), "ngrams")
+    found = settled(count_ngrams(texts, length).join(below, "suffix"), "ngrams")
     count, _ = discounted(F.col("n"), found)
     contexts = (found.where("n > 0").groupBy("context")
                 .agg(F.sum("n").alias("total"), F.sum(count).alias("given"), F.sum(F.pow(F.lit(10.0), "below")).alias("covered"))
