@@ -255,6 +255,26 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))))
 
 
+def read_chosen(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The ``ids`` of some documents, one row for each time that one of the given ids was written.
+
+    Each document's bounds are looked up alone, so shards are not decoded for a few documents.
+    """
+    wanted = np.array(doc_ids, np.int64)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                held, bounds = np.frombuffer(row["doc_ids"], "<i8"), EliasFano(row["n_docs"], row["low_bits"], row["low"], row["high"], row["samples"])
+                places = np.flatnonzero(np.isin(held, wanted)).tolist()
+                ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
+                found = [ids[bounds.select(i - 1) if i else 0:bounds.select(i)].astype(np.int32) for i in places]
+                yield pa.RecordBatch.from_arrays([pa.array(held[places]), pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+
+    return spark.read.schema(SCHEMA).parquet(path).mapInArrow(find, "doc_id bigint, ids array<int>")
+
+
 def document_checksums(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_token_files``, with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers, for the ids."""
     def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

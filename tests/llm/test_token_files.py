@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from lodgeflow.llm.token_files import EliasFano, document_checksums, read_token_files, write_token_files
+from lodgeflow.llm.token_files import EliasFano, document_checksums, read_chosen, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -44,3 +44,13 @@ def test_empty_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, TOKENIZER)
     assert read_token_files(spark, path).collect() == []
+
+
+def test_chosen_documents_equal_the_full_read(spark):
+    rows = [(i * 3, "word " * (i % 7)) for i in range(900)] + [(30, "twice"), (None, "no id")]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ids")
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, TOKENIZER)
+    chosen = [0, 3, 30, 1500, 2697, 1]
+    expected = sorted((r.doc_id, r.ids) for r in read_token_files(spark, path).collect() if r.doc_id in chosen)
+    assert sorted((r.doc_id, r.ids) for r in read_chosen(spark, path, chosen).collect()) == expected and len(expected) == 6
+    assert read_chosen(spark, path, []).collect() == []
