@@ -74,9 +74,12 @@ def on_the_books_by_month_end(reservations: DataFrame) -> DataFrame:
     spans = priced.filter("booking_status = '0'").select(
         YEAR, MONTH, "price", (landed("landed_at") + 1).alias("low"),
         F.least(F.coalesce(landed("replaced_at"), F.lit(last) + 1), month_index(F.col(YEAR), F.col(MONTH))).alias("high"))
-    snapshots = spans.filter("low <= high").withColumn("snapshot", F.explode(F.sequence("low", "high")))
+    # Versions of one month that count over the same span are added up before they are repeated for each month end.
+    alike = (spans.filter("low <= high").groupBy(YEAR, MONTH, "low", "high")
+             .agg(F.count("*").alias("n"), F.sum(F.when(F.col("price") > 0, F.col("price"))).alias("earned")))
+    snapshots = alike.withColumn("snapshot", F.explode(F.sequence("low", "high")))
     return (snapshots.groupBy("snapshot", YEAR, MONTH)
-            .agg(F.count("*").alias("reservations"), F.coalesce(F.sum(F.when(F.col("price") > 0, F.col("price"))), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+            .agg(F.sum("n").alias("reservations"), F.coalesce(F.sum("earned"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
             .select(F.make_date(F.floor(F.col("snapshot") / 12).cast("int"), (F.col("snapshot") % 12 + 1).cast("int"), F.lit(1)).alias("snapshot_date"),
                     YEAR, MONTH, "reservations", "revenue"))
 
