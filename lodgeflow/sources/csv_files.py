@@ -76,7 +76,8 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -
     numbered in the order in which they are written, which tells where each file starts.
     A table without rows gives an empty file.
     """
-    line = F.concat_ws(",", *[csv_cell(df[c]) for c in df.columns])
+    # Numbers never need quotes, so only text is searched for what does.
+    line = F.concat_ws(",", *[csv_cell(df[c]) if kind == "string" else F.coalesce(df[c].cast("string"), F.lit("")) for c, kind in df.dtypes])
     header = F.concat_ws(",", *[csv_cell(F.lit(c)) for c in df.columns])
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     lines = df.select(F.when(place % max_records_per_file == 0, F.concat_ws("\n", header, line)).otherwise(line).alias("value"))
