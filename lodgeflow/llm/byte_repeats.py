@@ -2,19 +2,20 @@
 
 Most repeats are whole runs of windows alike. The text around all other recurring
 seeds goes, grouped by seed, into the column-wise suffix construction, whose
-common prefixes tell which 100-byte strings are equal.
+common prefixes tell which 100-byte strings are equal. Seeds with too many different
+surroundings for one task are the exception: their windows are compared by hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.repeats import Search, covered, groups_whole, numbered, repeated_runs, with_lists
+from lodgeflow.llm.repeats import COMMON, WINDOWS, Search, covered, extended_windows, groups_whole, numbered, repeated_runs, with_lists
 from lodgeflow.llm.suffixes import equal_windows
 from lodgeflow.llm.text import byte_values, pieces, span_hashes
 
@@ -109,11 +110,20 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     search = Search(byte_symbols, window, seed, keep_first=True)
     rows = numbered(docs, id_column, text_column)
     found = repeated_runs(rows, search)
-    slices = (with_lists(rows.select("row", "text"), found.where("open"), "inner")
-              .mapInArrow(lambda b: text_slices(b, window), SLICES))
+    opened = with_lists(rows.select("row", "text"), found.where("open"), "inner")
+
+    def spans_where(chosen: Callable[[Column], Column]) -> DataFrame:
+        return opened.withColumn("spans", F.filter("spans", lambda s: chosen(s["anchor"]))).where(F.size("spans") > 0)
+
+    slices = spans_where(lambda anchor: anchor != COMMON).mapInArrow(lambda b: text_slices(b, window), SLICES)
     sorted_out = (slices.repartition("anchor").sortWithinPartitions("anchor")
                   .mapInArrow(lambda b: repeats_by_suffix(b, window, seed), REPEATS))
-    repeats = found.where("not open").select("row", "start", "n", "anchor").union(sorted_out)
+    windows = spans_where(lambda anchor: anchor == COMMON).mapInArrow(lambda b: extended_windows(b, search), WINDOWS)
+    place = F.struct("row", "start")
+    firsts = windows.groupBy("content").agg(F.count("*").alias("count"), F.min(place).alias("first")).where("count > 1")
+    later = (windows.join(firsts, "content").where(place > F.col("first"))
+             .select("row", "start", F.lit(1).alias("n"), F.lit(0).cast("bigint").alias("anchor")))
+    repeats = found.where("not open").select("row", "start", "n", "anchor").union(sorted_out).union(later)
     return (with_lists(rows, repeats, "left").select("id", "text", "spans")
             .mapInArrow(lambda b: without_repeats(b, window), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .withColumnRenamed("id", id_column))

@@ -9,6 +9,10 @@ travel as one run, and runs are compared only with runs of the same anchor:
    before the shuffle, so a passage that a third of all documents share sends one row a batch.
 2. Runs that share an anchor but differ, at the edges of copied passages and around
    edits, are read again from the text and compared window by window.
+
+A seed may recur in very many different surroundings. Such common seeds are found first, on a sample
+of the documents. Their runs travel by content instead, so no task holds all runs of one seed. The sample
+only decides how runs travel: results are the same whichever seeds it finds.
 """
 
 from __future__ import annotations
@@ -26,6 +30,14 @@ from lodgeflow.llm.text import pieces, sliding, span_hashes
 
 RUNS = "anchor bigint, content bigint, row bigint, start int, n int, copies int, settled boolean, loops boolean"
 FOUND = "row bigint, start int, n int, anchor bigint, open boolean"
+WINDOWS = "content bigint, row bigint, start int"
+
+# A seed is common if it anchors this many runs in one of so many documents; the most frequent are enough.
+SAMPLED = 32
+COMMON_RUNS = 32
+MOST_COMMON = 1 << 16
+# Stands for the anchor of open runs whose seed is common.
+COMMON = 0
 
 # Turns a piece of text into 64-bit symbols and the documents' bounds among them.
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -82,8 +94,11 @@ def runs_of(values: np.ndarray, bounds: np.ndarray, search: Search) -> tuple[np.
     return doc, begin - bounds[doc], n, anchor, content, loops
 
 
-def run_rows(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """The runs of each batch of (row, text); a batch's copies of a run are settled here."""
+def run_rows(batches: Iterator[pa.RecordBatch], search: Search, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The runs of each batch of (row, text); a batch's copies of a run are settled here.
+
+    Runs of the ``common`` seeds have their content as anchor.
+    """
     for batch in batches:
         rows, parts = batch.column(0).to_numpy(), []
         for first, _, data, offsets in pieces(batch.column(1)):
@@ -97,6 +112,7 @@ def run_rows(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.R
         new = np.concatenate([[True], content[1:] != content[:-1]])[:len(content)]
         group = np.cumsum(new) - 1
         copies = np.where(new, np.bincount(group, minlength=1)[group] if len(group) else 0, 0)
+        anchor = np.where(np.isin(anchor, common), content, anchor)
         # Settled rows need no company; a key of their own spreads them evenly.
         anchor = np.where(new, anchor, content + (row * 1000003 + start).astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
@@ -133,7 +149,9 @@ def compare_runs(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterato
         total = np.bincount(group, copies)[group]
         repeated = ~new if keep_first else total > 1
         contents = np.bincount(family, new & ~settled)[family]
-        opened = new & ~settled & ((contents > 1) | loops)
+        common = anchor == content
+        opened = new & ~settled & ((contents > 1) | loops | common)
+        anchor = np.where(common, COMMON, anchor)
         for mask, is_open in ((settled | repeated, False), (opened, True)):
             if mask.any():
                 yield pa.RecordBatch.from_arrays(
@@ -160,14 +178,42 @@ def with_lists(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return rows.join(spans, F.col("row") == F.col("of"), how).drop("of")
 
 
+def common_seeds(rows: DataFrame, search: Search) -> np.ndarray:
+    """The seeds with the most runs among a sample of numbered rows, at most ``MOST_COMMON``."""
+    none = np.zeros(0, np.uint64)
+    found = (rows.where(F.pmod(F.xxhash64("row"), F.lit(SAMPLED)) == 0).select("row", "text")
+             .mapInArrow(lambda b: run_rows(b, search, none), RUNS).where("not settled")
+             .groupBy("anchor").count().where(F.col("count") >= COMMON_RUNS)
+             .orderBy(F.desc("count"), "anchor").limit(MOST_COMMON).select("anchor"))
+    return np.array([r["anchor"] for r in found.collect()], np.int64).view(np.uint64)
+
+
 def repeated_runs(rows: DataFrame, search: Search) -> DataFrame:
-    """Steps 1 of the search over numbered rows: whole repeats, and open runs."""
-    runs = rows.select("row", "text").mapInArrow(lambda b: run_rows(b, search), RUNS)
+    """Step 1 of the search over numbered rows: whole repeats, and open runs."""
+    common = common_seeds(rows, search)
+    runs = rows.select("row", "text").mapInArrow(lambda b: run_rows(b, search, common), RUNS)
     found = (runs.repartition("anchor").sortWithinPartitions("anchor", "content", "row", "start")
              .mapInArrow(lambda b: compare_runs(b, search.keep_first), FOUND))
     return saved(found, "runs")
 
 
+def extended_windows(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """All placements of a window in the open runs of (row, text, spans), each with its hash."""
+    for batch in batches:
+        rows, spans = batch.column(0).to_numpy(), batch.column(2)
+        for first, end, data, offsets in pieces(batch.column(1)):
+            words, bounds = search.symbols(data, offsets)
+            own = spans.slice(first, end - first)
+            doc = np.repeat(np.arange(end - first), own.value_lengths().to_numpy())
+            start, n = (own.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            placed = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            doc = np.repeat(doc, n)
+            at = bounds[doc] + placed
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(span_hashes(words, at, at + search.window).view(np.int64)), pa.array(rows[first + doc]), pa.array(placed, pa.int32())],
+                names=["content", "row", "start"])
+
+
 def covered(spans: pa.Scalar | list, window: int, length: int) -> np.ndarray:
     """Which of ``length`` symbols lie in a window of the given (start, n) spans."""
     if not spans:

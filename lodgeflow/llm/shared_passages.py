@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.repeats import Search, covered, numbered, repeated_runs, with_lists
-from lodgeflow.llm.text import SPACED_WORDS, byte_hashes, pieces, span_hashes, word_spans
+from lodgeflow.llm.repeats import WINDOWS, Search, covered, extended_windows, numbered, repeated_runs, with_lists
+from lodgeflow.llm.text import SPACED_WORDS, byte_hashes, pieces, word_spans
 
 
 def word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,23 +27,6 @@ def word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return byte_hashes(data, starts, ends), bounds
 
 
-def extended_windows(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """All placements of a window in the open runs of (row, text, spans), each with its hash."""
-    for batch in batches:
-        rows, spans = batch.column(0).to_numpy(), batch.column(2)
-        for first, end, data, offsets in pieces(batch.column(1)):
-            words, bounds = search.symbols(data, offsets)
-            own = spans.slice(first, end - first)
-            doc = np.repeat(np.arange(end - first), own.value_lengths().to_numpy())
-            start, n = (own.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            placed = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            doc = np.repeat(doc, n)
-            at = bounds[doc] + placed
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(span_hashes(words, at, at + search.window).view(np.int64)), pa.array(rows[first + doc]), pa.array(placed, pa.int32())],
-                names=["content", "row", "start"])
-
-
 def without_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Cut the spans of (id, text, spans) out of the texts."""
     for batch in batches:
@@ -75,7 +58,7 @@ def remove_shared_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     rows = numbered(docs, id_column, text_column)
     found = repeated_runs(rows, search)
     opened = (with_lists(rows.select("row", "text"), found.where("open"), "inner")
-              .mapInArrow(lambda b: extended_windows(b, search), "content bigint, row bigint, start int"))
+              .mapInArrow(lambda b: extended_windows(b, search), WINDOWS))
     again = opened.groupBy("content").count().where("count > 1").select("content")
     extended = opened.join(again, "content").select("row", "start", F.lit(1).alias("n"), F.lit(0).cast("bigint").alias("anchor"))
     repeats = found.where("not open").select("row", "start", "n", "anchor").union(extended)

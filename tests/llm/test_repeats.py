@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 
+from lodgeflow.llm import repeats
 from lodgeflow.llm.byte_repeats import remove_repeated_bytes
-from lodgeflow.llm.shared_passages import remove_shared_passages
+from lodgeflow.llm.repeats import Search, numbered
+from lodgeflow.llm.shared_passages import remove_shared_passages, word_symbols
 from lodgeflow.llm.suffixes import sorted_suffixes
 
 
@@ -66,6 +68,31 @@ def test_repeated_bytes_match_brute_force(spark):
         assert sorted((*r[:4], bytes(r[4])) for r in found.collect()) == brute_force_bytes(rows)
 
 
+def common_surroundings():
+    """Invented texts that share one passage, shorter than most windows, in 1,500 different surroundings."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=4))
+    passage = [word() for _ in range(33)]
+    docs = []
+    for i in range(1500):
+        before, after = [word() for _ in range(20)], [word() for _ in range(20)]
+        if i % 50 == 0:
+            before[-3:], after[:3] = ["same"] * 3, ["here"] * 3
+        docs.append((i, " ".join(before + passage + after)))
+    return docs
+
+
+def test_common_seeds_match_brute_force(spark, monkeypatch):
+    """Results don't depend on which seeds the sample finds to be common."""
+    for least, docs in ((2, documents()), (20, common_surroundings())):
+        monkeypatch.setattr(repeats, "SAMPLED", 1)
+        monkeypatch.setattr(repeats, "COMMON_RUNS", least)
+        table = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+        assert len(repeats.common_seeds(numbered(table, "doc_id", "text"), Search(word_symbols, 35, 12, keep_first=False)))
+        assert sorted(tuple(r) for r in remove_shared_passages(table).collect()) == brute_force_words(docs)
+        assert sorted((*r[:4], bytes(r[4])) for r in remove_repeated_bytes(table).collect()) == brute_force_bytes(docs)
+
+
 def test_column_wise_suffixes_equal_sorted_suffixes():
     rng = random.Random(2)
     for alphabet in (b"ab", bytes(range(256))):
