@@ -32,9 +32,10 @@ RUNS = "anchor bigint, content bigint, row bigint, start int, n int, copies int,
 FOUND = "row bigint, start int, n int, anchor bigint, open boolean"
 WINDOWS = "content bigint, row bigint, start int"
 
-# A seed is common if it anchors this many runs in one of so many documents; the most frequent are enough.
+# One in so many documents is sampled. A seed is common if it anchors this many runs there, so about
+# 130,000 in all: more than one task should hold and sort in memory. The list of common seeds is bounded.
 SAMPLED = 32
-COMMON_RUNS = 32
+COMMON_RUNS = 1 << 12
 MOST_COMMON = 1 << 16
 # Stands for the anchor of open runs whose seed is common.
 COMMON = 0
@@ -112,7 +113,8 @@ def run_rows(batches: Iterator[pa.RecordBatch], search: Search, common: np.ndarr
         new = np.concatenate([[True], content[1:] != content[:-1]])[:len(content)]
         group = np.cumsum(new) - 1
         copies = np.where(new, np.bincount(group, minlength=1)[group] if len(group) else 0, 0)
-        anchor = np.where(np.isin(anchor, common), content, anchor)
+        if len(common):
+            anchor = np.where(np.isin(anchor, common), content, anchor)
         # Settled rows need no company; a key of their own spreads them evenly.
         anchor = np.where(new, anchor, content + (row * 1000003 + start).astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
