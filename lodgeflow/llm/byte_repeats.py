@@ -8,14 +8,14 @@ surroundings for one task are the exception: their windows are compared by hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.repeats import COMMON, WINDOWS, Search, covered, extended_windows, groups_whole, numbered, repeated_runs, with_lists
+from lodgeflow.llm.repeats import COMMON, WINDOWS, Search, common_seeds, covered, extended_windows, groups_whole, numbered, repeated_runs, with_lists
 from lodgeflow.llm.suffixes import equal_windows
 from lodgeflow.llm.text import byte_values, pieces, span_hashes
 
@@ -30,17 +30,20 @@ def byte_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the open runs of (row, text, spans)."""
+    """The bytes of the open runs of (row, text, spans), but for those of common seeds."""
     for batch in batches:
         for first, end, data, offsets in pieces(batch.column(1)):
             text, out = data.tobytes(), []
             for i in range(end - first):
                 row = batch.column(0)[first + i].as_py()
                 for s in batch.column(2)[first + i].as_py():
+                    if s["anchor"] == COMMON:
+                        continue
                     at = int(offsets[i]) + s["start"]
                     out.append((s["anchor"], row, s["start"], text[at:at + s["n"] + window - 1]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                                             names=[c.split()[0] for c in SLICES.split(", ")])
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                                                 names=[c.split()[0] for c in SLICES.split(", ")])
 
 
 def worth_sorting(data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, window: int, seed: int) -> np.ndarray:
@@ -97,6 +100,17 @@ def without_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
                                          names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def later_windows(opened: DataFrame, search: Search) -> DataFrame:
+    """Windows in the open runs of common seeds that are equal to an earlier one."""
+    spans = F.filter("spans", lambda s: s["anchor"] == COMMON)
+    windows = (opened.withColumn("spans", spans).where(F.size("spans") > 0)
+               .mapInArrow(lambda b: extended_windows(b, search), WINDOWS))
+    place = F.struct("row", "start")
+    firsts = windows.groupBy("content").agg(F.count("*").alias("count"), F.min(place).alias("first")).where("count > 1")
+    return (windows.join(firsts, "content").where(place > F.col("first"))
+            .select("row", "start", F.lit(1).alias("n"), F.lit(0).cast("bigint").alias("anchor")))
+
+
 def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           window: int = 100, seed: int = 32) -> DataFrame:
     """Remove every byte covered by a ``window``-byte string that also starts earlier.
@@ -109,21 +123,15 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     search = Search(byte_symbols, window, seed, keep_first=True)
     rows = numbered(docs, id_column, text_column)
-    found = repeated_runs(rows, search)
+    common = common_seeds(rows, search)
+    found = repeated_runs(rows, search, common)
     opened = with_lists(rows.select("row", "text"), found.where("open"), "inner")
-
-    def spans_where(chosen: Callable[[Column], Column]) -> DataFrame:
-        return opened.withColumn("spans", F.filter("spans", lambda s: chosen(s["anchor"]))).where(F.size("spans") > 0)
-
-    slices = spans_where(lambda anchor: anchor != COMMON).mapInArrow(lambda b: text_slices(b, window), SLICES)
+    slices = opened.mapInArrow(lambda b: text_slices(b, window), SLICES)
     sorted_out = (slices.repartition("anchor").sortWithinPartitions("anchor")
                   .mapInArrow(lambda b: repeats_by_suffix(b, window, seed), REPEATS))
-    windows = spans_where(lambda anchor: anchor == COMMON).mapInArrow(lambda b: extended_windows(b, search), WINDOWS)
-    place = F.struct("row", "start")
-    firsts = windows.groupBy("content").agg(F.count("*").alias("count"), F.min(place).alias("first")).where("count > 1")
-    later = (windows.join(firsts, "content").where(place > F.col("first"))
-             .select("row", "start", F.lit(1).alias("n"), F.lit(0).cast("bigint").alias("anchor")))
-    repeats = found.where("not open").select("row", "start", "n", "anchor").union(sorted_out).union(later)
+    repeats = found.where("not open").select("row", "start", "n", "anchor").union(sorted_out)
+    if len(common):
+        repeats = repeats.union(later_windows(opened, search))
     return (with_lists(rows, repeats, "left").select("id", "text", "spans")
             .mapInArrow(lambda b: without_repeats(b, window), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
             .withColumnRenamed("id", id_column))

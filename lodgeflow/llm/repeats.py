@@ -190,9 +190,8 @@ def common_seeds(rows: DataFrame, search: Search) -> np.ndarray:
     return np.array([r["anchor"] for r in found.collect()], np.int64).view(np.uint64)
 
 
-def repeated_runs(rows: DataFrame, search: Search) -> DataFrame:
+def repeated_runs(rows: DataFrame, search: Search, common: np.ndarray) -> DataFrame:
     """Step 1 of the search over numbered rows: whole repeats, and open runs."""
-    common = common_seeds(rows, search)
     runs = rows.select("row", "text").mapInArrow(lambda b: run_rows(b, search, common), RUNS)
     found = (runs.repartition("anchor").sortWithinPartitions("anchor", "content", "row", "start")
              .mapInArrow(lambda b: compare_runs(b, search.keep_first), FOUND))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.repeats import WINDOWS, Search, covered, extended_windows, numbered, repeated_runs, with_lists
+from lodgeflow.llm.repeats import WINDOWS, Search, common_seeds, covered, extended_windows, numbered, repeated_runs, with_lists
 from lodgeflow.llm.text import SPACED_WORDS, byte_hashes, pieces, word_spans
 
 
@@ -56,7 +56,7 @@ def remove_shared_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     search = Search(word_symbols, window, seed, keep_first=False)
     rows = numbered(docs, id_column, text_column)
-    found = repeated_runs(rows, search)
+    found = repeated_runs(rows, search, common_seeds(rows, search))
     opened = (with_lists(rows.select("row", "text"), found.where("open"), "inner")
               .mapInArrow(lambda b: extended_windows(b, search), WINDOWS))
     again = opened.groupBy("content").count().where("count > 1").select("content")
