@@ -1,74 +1,75 @@
 """Alerts for reservations that are canceled soon after they were still open.
 
-The last open version of each reservation is kept as state until it is too old to matter,
-so the state holds at most the reservations that landed within the alert period.
+The last version of each reservation is kept beside the stream's checkpoint until it is too old
+to matter, so what is kept follows the reservations that landed within the alert period.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
+from lodgeflow.operators.tables import union_by_name
 from lodgeflow.plans.feeds import normalize_reservations
 from lodgeflow.plans.reports import MONTH, YEAR, is_canceled
-from lodgeflow.schema import MONEY
-from lodgeflow.streaming.landing import Trigger, append_query, run_once
+from lodgeflow.sources.paths import complete_children
+from lodgeflow.streaming.landing import SNAPSHOT, Trigger, publish_snapshot, run_once
 
 DAY_MICROS = 86_400_000_000
-VERSION = f"at bigint, {YEAR} int, {MONTH} int, cents bigint"
-ALERT = f"Booking_ID string, canceled_at bigint, open_since bigint, {YEAR} int, {MONTH} int, cents bigint"
+STAY = [YEAR, MONTH, "price"]
 
 
-def alerts_of(key: tuple, versions: pd.DataFrame, last_open: tuple | None, period: int) -> tuple[list[tuple], tuple | None]:
-    """The alerts that a reservation's new versions raise, and its last version if that is open.
+def follow_versions(versions: DataFrame, known: DataFrame | None, period: int) -> DataFrame:
+    """The versions that are the last of their reservation or cancel one open within ``period`` microseconds.
 
-    ``last_open`` is the open version before them, if there is one. Copies of a version count once.
+    ``known`` holds the last versions from before, which only later ones follow. Copies of a version count
+    once. Column ``before`` is the open version that a cancellation ends, or null if it raises no alert.
     """
-    alerts = []
-    for at, canceled, *stay in versions.sort_values("at").drop_duplicates("at").itertuples(index=False):
-        if last_open and at <= last_open[0]:
-            continue
-        if not canceled:
-            last_open = (at, *stay)
-            continue
-        if last_open and at - last_open[0] <= period:
-            alerts.append((*key, at, *last_open))
-        last_open = None
-    return alerts, last_open
+    rows = versions.withColumn("known", F.lit(False))
+    if known is not None:
+        rows = union_by_name([rows, known.select(*versions.columns, F.lit(True).alias("known"))])
+    reservation = Window.partitionBy("Booking_ID")
+    by_time = reservation.orderBy("at")
+    before = F.lag(F.struct("at", "canceled", *STAY)).over(by_time)
+    alert = ~F.col("known") & F.col("canceled") & ~F.col("before.canceled") & (F.col("at") - F.col("before.at") <= period)
+    return (rows.withColumn("known_at", F.max(F.when(F.col("known"), F.col("at"))).over(reservation))
+            .where("known or known_at is null or at > known_at")
+            .withColumn("copy", F.row_number().over(Window.partitionBy("Booking_ID", "at").orderBy("canceled", *STAY))).where("copy = 1")
+            .withColumn("before", before).withColumn("last", F.lead("at").over(by_time).isNull())
+            .withColumn("before", F.when(alert, F.col("before")))
+            .where("last or before is not null").select(*versions.columns, "before", "last"))
 
 
 def start_cancellation_alerts(reservations: DataFrame, table: str, checkpoint: str, days: int = 60,
                               trigger: Trigger | None = None) -> StreamingQuery:
-    """Append a row to ``table`` for each reservation canceled within ``days`` of its last open version.
+    """Add a row to ``table`` for each reservation canceled within ``days`` of its last open version.
 
     The stream must land in order of ``landed_at``; rows more than a day behind the newest are not
     looked at. An alert tells the stay and price of the open version, whose rooms are free again.
+    Alerts are written per batch under ``batch_id=N`` folders, and so are the last versions, under the
+    checkpoint. A retried batch starts from the batch before it and rewrites its own folders.
     """
-    period = days * DAY_MICROS
+    period, followed = days * DAY_MICROS, f"{checkpoint}/followed_versions"
+    versions = normalize_reservations(reservations, keep=["Booking_ID", "landed_at"]).select(
+        "Booking_ID", F.unix_micros("landed_at").alias("at"), F.coalesce(is_canceled(), F.lit(False)).alias("canceled"), *STAY)
 
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        versions = pd.concat(frames)[["at", "canceled", YEAR, MONTH, "cents"]]
-        alerts, last_open = alerts_of(key, versions, tuple(state.get) if state.exists else None, period)
-        if last_open:
-            state.update(tuple(int(v) for v in last_open))
-            state.setTimeoutTimestamp((int(last_open[0]) + period) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if alerts:
-            yield pd.DataFrame(alerts, columns=[c.split()[0] for c in ALERT.split(", ")])
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = [int(n.split("=", 1)[1]) for n in complete_children(spark, followed, f"{SNAPSHOT}=")]
+        earlier = max((n for n in done if n < batch_id), default=None)
+        known, batch = None, batch.where("at is not null")
+        if earlier is not None:
+            known = spark.read.parquet(f"{followed}/{SNAPSHOT}={earlier}").where("last")
+            newest = known.agg(F.max("at")).first()[0]
+            if newest is not None:
+                batch = batch.where(F.col("at") > newest - DAY_MICROS)
+                known = known.where(F.col("at") >= newest - DAY_MICROS - period)
+        publish_snapshot(follow_versions(batch, known, period), followed, batch_id)
+        alerts = spark.read.parquet(f"{followed}/{SNAPSHOT}={batch_id}").where("before is not null")
+        publish_snapshot(alerts.select("Booking_ID", F.timestamp_micros("at").alias("canceled_at"), F.timestamp_micros("before.at").alias("open_since"),
+                                       *[F.col(f"before.{c}").alias(c) for c in STAY]), table, batch_id)
 
-    versions = normalize_reservations(reservations, keep=["Booking_ID", "landed_at"]).select(
-        "Booking_ID", "landed_at", F.unix_micros("landed_at").alias("at"), is_canceled().alias("canceled"), YEAR, MONTH, (F.col("price") * 100).cast("bigint").alias("cents"))
-    found = (versions.withWatermark("landed_at", "1 day").groupBy("Booking_ID")
-             .applyInPandasWithState(follow, ALERT, VERSION, "append", GroupStateTimeout.EventTimeTimeout))
-    rows = found.select("Booking_ID", *[F.timestamp_micros(c).alias(c) for c in ("canceled_at", "open_since")], YEAR, MONTH,
-                        (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("price"))
-    return append_query(rows, table, checkpoint, trigger or run_once())
+    return (versions.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or run_once())).start())

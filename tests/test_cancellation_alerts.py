@@ -39,6 +39,15 @@ def test_cancellation_alerts(spark):
     assert found == [(i, day(a).timestamp(), day(b).timestamp(), 2024, 5, price) for i, a, b, price in expected]
 
 
+def test_a_copy_of_an_earlier_version_raises_no_alert(spark):
+    # Made-up reservation whose open version is delivered again after it was canceled.
+    version = lambda status, n: ("A", "0", "2", "9", "2024", "5", "3", "Online", "10", status, "f", day(n))
+    work = new_work_dir(spark, "test-alert-copies")
+    land(spark, f"{work}/in", RESERVATION_TABLE_SCHEMA, [[version("open", 0), version("Canceled", 0.5)], [version("open", 0), version("Canceled", 0.7)]],
+         lambda: start_cancellation_alerts(reservation_stream(spark, f"{work}/in"), f"{work}/alerts", f"{work}/checkpoint"))
+    assert [r.canceled_at.timestamp() for r in spark.read.parquet(f"{work}/alerts").collect()] == [day(0.5).timestamp()]
+
+
 def test_delivery_bursts_join_when_a_late_file_falls_between(spark):
     drop = lambda i, feed, n: (i, feed, "f", day(n), "made up")
     waves = [[drop(1, "hotel", 0), drop(2, "hotel", 1.5), drop(3, "reservations", 0), drop(4, "reservations", 1)], [drop(5, "hotel", 0.75), drop(5, "hotel", 0.75)]]
