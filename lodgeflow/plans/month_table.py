@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from lodgeflow.operators.dedup import latest_per_key
 from lodgeflow.operators.parts import new_manifest, newest_manifest, publish, stored_rows, write_parts
@@ -24,14 +25,17 @@ from lodgeflow.session import write_work_table
 KEY, LANDED, PART = "row_key", "landed_at", "arrival"
 
 
-def keyed_bookings(hotel: DataFrame, reservations: DataFrame) -> DataFrame:
+def keyed_bookings(hotel: DataFrame, reservations: DataFrame, text_keys: bool = False) -> DataFrame:
     """The merged bookings with a key that repeats and corrections of a row share, and its landing time.
 
-    A reservation's key is its id; a hotel row's is a digest of all its cells, as it has no id.
+    A reservation's key is its id; a hotel row's is a digest of all its cells, as it has no id. Keys are
+    bytes, since a digest as text takes twice the room in every shuffle and file; ``text_keys`` gives text.
     """
     cells = F.struct(*[F.unix_micros(c).alias(c) if c == LANDED else F.col(c) for c in hotel.columns])
     hotel_key = F.sha2(F.to_json(cells, {"ignoreNullFields": "false"}), 256)
     reservation_key = F.concat(F.lit("id "), F.coalesce("Booking_ID", F.lit("")))
+    if not text_keys:
+        hotel_key, reservation_key = F.unhex(hotel_key), reservation_key.cast("binary")
     return union_by_name([normalize_hotel_bookings(hotel.withColumn(KEY, hotel_key), keep=[KEY, LANDED]),
                           normalize_reservations(reservations.withColumn(KEY, reservation_key), keep=[KEY, LANDED])])
 
@@ -48,8 +52,11 @@ def refresh_months(spark: SparkSession, target_path: str, hotel: DataFrame, rese
     rows ever given. Returns the months that were written again. Rows that are there already, and
     versions older than a stored one, change nothing.
     """
-    incoming = write_work_table(latest_per_key(keyed_bookings(hotel, reservations), KEY, LANDED), "landed")
-    manifest = newest_manifest(spark, target_path) or new_manifest(incoming.schema, PART)
+    manifest = newest_manifest(spark, target_path)
+    # Tables made with text keys keep them.
+    text_keys = manifest is not None and StructType.fromJson(manifest["schema"])[KEY].dataType == StringType()
+    incoming = write_work_table(latest_per_key(keyed_bookings(hotel, reservations, text_keys), KEY, LANDED), "landed")
+    manifest = manifest or new_manifest(incoming.schema, PART)
     keys = incoming.select(F.col(KEY).alias("new_key"), F.col(LANDED).alias("new_landed"))
     # Only keys and dates of the stored months are read here; few of their rows meet the batch.
     met = write_work_table(stored_rows(spark, target_path, manifest).select(KEY, LANDED, month_part().alias(PART))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from lodgeflow.operators.parts import newest_manifest
-from lodgeflow.plans.month_table import read_month_table, refresh_months, stored_months
+from lodgeflow.operators.parts import new_manifest, newest_manifest, publish, stored_rows, write_parts
+from lodgeflow.plans.month_table import keyed_bookings, month_part, read_month_table, refresh_months, stored_months
 from lodgeflow.schema import HOTEL_TABLE_SCHEMA, RESERVATION_TABLE_SCHEMA
 from lodgeflow.session import new_work_dir
 
@@ -49,3 +49,18 @@ def test_only_changed_months_are_written(spark):
 def test_empty_feeds(spark):
     target = new_work_dir(spark, "test-months")
     assert refresh_months(spark, target, hotel(spark), reservations(spark)) == set() == stored_months(spark, target)
+
+
+def test_keys_are_stored_as_bytes_and_tables_with_text_keys_keep_them(spark):
+    feeds = hotel(spark, ("May", "a", 1)), reservations(spark, ("A", "7", "Open", 1))
+    target = new_work_dir(spark, "test-months")
+    refresh_months(spark, target, *feeds)
+    stored = stored_rows(spark, target, newest_manifest(spark, target))
+    assert sorted(len(r.row_key) for r in stored.collect()) == [4, 32] and dict(stored.dtypes)["row_key"] == "binary"
+    older = new_work_dir(spark, "test-months")
+    rows = keyed_bookings(*feeds, text_keys=True).withColumn("arrival", month_part())
+    empty = new_manifest(rows.drop("arrival").schema, "arrival")
+    publish(spark, older, write_parts(rows, older, empty, {"2023-05", "2023-07"}))
+    assert refresh_months(spark, older, *feeds) == set()
+    assert refresh_months(spark, older, hotel(spark, ("May", "b", 2)), reservations(spark, ("A", "8", "Open", 3))) == {"2023-05", "2023-07", "2023-08"}
+    assert counts(spark, older) == {"5": 2, "8": 1}
