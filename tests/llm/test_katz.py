@@ -116,5 +116,15 @@ def test_scores_match_a_plain_model(spark, longest):
         assert r.score == pytest.approx(score(tokens_of(texts[r.doc_id])), rel=1e-9)
 
 
+def test_words_too_common_for_one_task(spark):
+    rows = sentences(500) + [(900, None), (901, "new words only"), (902, "w1 w6 unheard w7")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for longest in (1, 2, 3, 4):
+        whole = {r.doc_id: r for r in document_scores(docs, longest).collect()}
+        for r in document_scores(docs, longest, group_tokens=200).collect():
+            assert r[:5] == whole[r.doc_id][:5]
+            assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score), rel=1e-9)
+
+
 def test_empty_table(spark):
     assert document_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
