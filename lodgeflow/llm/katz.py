@@ -88,6 +88,16 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
+def alike(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each different value stands, in their order, and the number of each value among them."""
+    order = np.argsort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[order[1:]] != values[order[:-1]]
+    of = np.empty(len(values), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return order[new], of
+
+
 def places(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value stands among sorted ones, and whether it is there at all."""
     if not len(sorted_values):
@@ -135,7 +145,8 @@ def count_words(texts: DataFrame, group_tokens: int) -> tuple[DataFrame, Words]:
         for batch in batches:
             learned = batch.column(1).to_numpy(zero_copy_only=False)
             for first, tokens, bounds in token_arrays(batch.column(0)):
-                word, of = np.unique(tokens, return_inverse=True)
+                at, of = alike(tokens)
+                word = tokens[at]
                 n = np.bincount(of, np.repeat(learned[first:first + len(bounds) - 1], np.diff(bounds)), len(word)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n), pa.array(np.bincount(of, minlength=len(word)))],
                                                  names=["word", "n", "everywhere"])
@@ -172,7 +183,10 @@ def unpacked(data: bytes, shapes: list[tuple[int, type]]) -> list[np.ndarray]:
 
 
 def grouped_tokens(texts: DataFrame, known: Words, length: int) -> DataFrame:
-    """Every token of the texts (row, text, learned) with the words before it, packed by the group that counts it."""
+    """Every token of the texts (row, text, learned) with the words before it, packed by the group that counts it.
+
+    A piece is a run of texts that were packed together, named by the row of its first.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, learned = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
@@ -182,7 +196,8 @@ def grouped_tokens(texts: DataFrame, known: Words, length: int) -> DataFrame:
                 code = np.where(coded, at, CODES).astype(np.uint32)
                 codes = windows(code[:-1], bounds, length, code[-1])
                 _, _, group = known.homes(words)
-                order = np.argsort(group, kind="stable")
+                # Small types are sorted much faster.
+                order = np.argsort(group.astype(np.min_scalar_type(group.max())), kind="stable")
                 text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))[order]
                 words, codes, group = words[:, order], codes[:, order], group[order]
                 begins = np.flatnonzero(np.diff(group, prepend=-1))
@@ -190,11 +205,11 @@ def grouped_tokens(texts: DataFrame, known: Words, length: int) -> DataFrame:
                 for a, b in zip(begins, np.append(begins[1:], len(group))):
                     rare = words[:, a:b][codes[:, a:b] == CODES]
                     steps = np.diff(row[text[a:b]], prepend=0)
-                    out.append((group[a], b - a, len(rare), packed(codes[:, a:b], rare, steps, learned[text[a:b]])))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                                 names=["group", "n", "n_rare", "data"])
+                    out.append((group[a], row[first], b - a, len(rare), packed(codes[:, a:b], rare, steps, learned[text[a:b]])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.binary()))],
+                                                 names=["group", "piece", "n", "n_rare", "data"])
 
-    return (texts.select("row", "text", "learned").mapInArrow(run, "group bigint, n bigint, n_rare bigint, data binary")
+    return (texts.select("row", "text", "learned").mapInArrow(run, "group bigint, piece bigint, n bigint, n_rare bigint, data binary")
             .repartition("group"))
 
 
@@ -212,7 +227,7 @@ def followers(texts: DataFrame, table: DataFrame, known: Words, length: int) ->
                 lacking = (group >= known.groups) | ~places(known.frequent, tokens)[1]
                 n = np.repeat(learned[first:first + len(bounds) - 1], np.diff(bounds))[lacking]
                 group, ways, word = group[lacking], ways[lacking], tokens[lacking]
-                _, at, of = np.unique(mixed(group.astype(np.uint64) + np.uint64(1)) ^ word.view(np.uint64), return_index=True, return_inverse=True)
+                at, of = alike(mixed(group.astype(np.uint64) + np.uint64(1)) ^ word.view(np.uint64))
                 yield pa.RecordBatch.from_arrays([pa.array(group[at]), pa.array(ways[at]), pa.array(word[at]),
                                                   pa.array(np.bincount(of, n, len(at)).astype(np.int64))], names=["group", "ways", "word", "n"])
 
@@ -223,9 +238,10 @@ def followers(texts: DataFrame, table: DataFrame, known: Words, length: int) ->
 
 def chunks(tokens: pa.Table, known: Words, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Words, rows and learned marks of a group's tokens, one packed piece at a time."""
+    frequent = np.append(known.frequent, END)
     for n, n_rare, data in zip(*(tokens.column(c).to_pylist() for c in ("n", "n_rare")), tokens.column("data")):
         codes, rare, steps, learned = unpacked(data.as_buffer(), [(length * n, np.uint32), (n_rare, np.int64), (n, np.int64), (n, np.bool_)])
-        words = np.append(known.frequent, END)[np.minimum(codes, len(known.frequent))]
+        words = frequent[np.minimum(codes, len(known.frequent))]
         words[codes == CODES] = rare
         yield words.reshape(length, n), np.cumsum(steps), learned
 
@@ -239,7 +255,7 @@ def different(tokens: pa.Table, known: Words, length: int) -> tuple[np.ndarray,
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         every = np.concatenate([words, *(w for w, _ in waiting)], axis=1)
-        _, at, of = np.unique(keys(every)[-1][1], return_index=True, return_inverse=True)
+        at, of = alike(keys(every)[-1][1])
         return every[:, at], np.bincount(of, np.concatenate([n, *(m for _, m in waiting)]), len(at)).astype(np.int64)
 
     for more, _, learned in chunks(tokens, known, length):
@@ -253,7 +269,7 @@ def different(tokens: pa.Table, known: Words, length: int) -> tuple[np.ndarray,
 
 def backed_off(context: np.ndarray, n: np.ndarray, below: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The log10 probabilities of different n-grams by context, count and the next lower order's log10 probability."""
-    contexts, of = np.unique(context, return_inverse=True)
+    contexts, of = alike(context)
     kept = n * np.where(n <= SMALL, factors[np.minimum(n, SMALL)], 1.0)
     total, given, covered = (np.bincount(of, v, len(contexts)) for v in (n, kept, np.where(n > 0, 10.0 ** below, 0.0)))
     seen = total > 0
@@ -277,8 +293,9 @@ def evaluated(texts: DataFrame, longest: int, group_tokens: int, schema: str,
         for k, (_, gram) in enumerate(keys(words)[1:], 2):
             # The pairs of common words are counted over all their groups.
             if k > 2 or key[0].as_py() < known.groups:
-                _, of = np.unique(gram, return_inverse=True)
-                often = np.bincount(np.minimum(np.bincount(of, n).astype(np.int64), SMALL + 2), minlength=SMALL + 3)
+                # The longest n-grams are all different.
+                count = n if k == longest else np.bincount(alike(gram)[1], n).astype(np.int64)
+                often = np.bincount(np.minimum(count, SMALL + 2), minlength=SMALL + 3)
                 rows += [(k, r, int(often[r])) for r in range(1, SMALL + 2)]
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((), (), ()))], names=["length", "word", "n"])
 
@@ -306,8 +323,10 @@ def evaluated(texts: DataFrame, longest: int, group_tokens: int, schema: str,
         for k, ((context, gram), factor) in enumerate(zip(found[1:], factors), 2):
             if k == 2 and key[0].as_py() >= known.groups:
                 log = backed_off(np.zeros(len(word)), pair_n, known.log(word_n), factor)[places(word, words[-1])[0]]
+            elif k == longest:
+                log = backed_off(context, n, log, factor)
             else:
-                _, first, of = np.unique(gram, return_index=True, return_inverse=True)
+                first, of = alike(gram)
                 log = backed_off(context[first], np.bincount(of, n).astype(np.int64), log[first], factor)[of]
         return report(group, known, found[-1][1], log, last_n)
 
@@ -341,19 +360,30 @@ def document_scores(docs: DataFrame, longest: int = 3, group_tokens: int = GROUP
     rows = numbered(docs, "doc_id", "text")
 
     def sums(group: pa.Table, known: Words, key: np.ndarray, log: np.ndarray, word_n: np.ndarray) -> pa.Table:
-        size, parts = np.log10(known.tokens + known.types + 1), []
+        size, n, parts = np.log10(known.tokens + known.types + 1), [], []
         for words, row, _ in chunks(group, known, longest):
-            at = np.searchsorted(key, keys(words)[-1][1])
+            gram = keys(words)[-1][1]
+            # Keys are found much faster in their order.
+            order, at = np.argsort(gram), np.empty(len(gram), np.int64)
+            at[order] = np.searchsorted(key, gram[order])
             begins = np.flatnonzero(np.diff(row, prepend=~row[:1]))
-            parts.append((row[begins], np.diff(begins, append=len(row)), *(np.add.reduceat(v, begins) for v in (
-                (word_n[at] > 0).astype(np.int64), np.log10(word_n[at] + 1.0) - size, log[at]))))
-        names = ["of", "n_tokens", "n_known", "base_score", "score"]
-        return pa.table([np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, t) for t in (int, int, int, float, float)], names=names)
+            known_n, base, score = (np.add.reduceat(v, begins) for v in ((word_n[at] > 0).astype(np.int64), np.log10(word_n[at] + 1.0) - size, log[at]))
+            n.append(len(begins))
+            parts.append(packed(np.diff(row[begins], prepend=0), np.diff(begins, append=len(row)), known_n, base, score))
+        return pa.table([group.column("piece"), pa.array(n, pa.int64()), pa.array(parts, pa.binary())], names=["piece", "n", "data"])
+
+    def totals(piece: pa.Table) -> pa.Table:
+        parts = [unpacked(data.as_buffer(), [(n, np.int64)] * 3 + [(n, np.float64)] * 2)
+                 for n, data in zip(piece.column("n").to_pylist(), piece.column("data"))]
+        row = np.concatenate([np.cumsum(p[0]) for p in parts])
+        at, of = alike(row)
+        sums = [np.bincount(of, np.concatenate(c)) for c in list(zip(*parts))[1:]]
+        return pa.table([row[at], *(c.astype(np.int64) for c in sums[:2]), *sums[2:]], names=["of", "n_tokens", "n_known", "base_score", "score"])
 
     # Null ids are neither held out nor learned from.
     found, tokens, _ = evaluated(rows.select("row", "text", F.coalesce(~held_out("id"), F.lit(False)).alias("learned")), longest, group_tokens,
-                                 "of bigint, n_tokens bigint, n_known bigint, base_score double, score double", sums)
-    scores = found.groupBy("of").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+                                 "piece bigint, n bigint, data binary", sums)
+    scores = found.groupBy("piece").applyInArrow(totals, "of bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scores.join(rows.select("row", "id"), F.col("of") == F.col("row")).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
         F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
