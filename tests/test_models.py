@@ -44,3 +44,18 @@ def test_stay_profiles_cover_every_stay(spark):
     profiles = models.stay_profile_clusters(hotel, res, k=4).collect()
     assert len(profiles) == 4
     assert sum(p.bookings for p in profiles) == models.stay_rows(hotel, res).count()
+
+
+def test_stay_profiles_are_fitted_on_small_partitions(spark, monkeypatch):
+    rows = [(float(i % 50), float(i % 7), 80.0 + i % 90, "online" if i % 3 else "direct", 0.0) for i in range(2000)]
+    stays = spark.createDataFrame(rows, "lead_time double, total_nights double, rate double, segment string, canceled double").coalesce(1)
+    sizes, fit = [], models.KMeans.fit
+
+    def watched(self, features, *args):
+        sizes.extend(r["count"] for r in features.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, features, *args)
+
+    monkeypatch.setattr(models.KMeans, "fit", watched)
+    profiles = models.fit_stay_profiles(stays, k=3, stays_per_task=100).transform(stays)
+    assert sum(sizes) == 2000 and max(sizes) <= 110
+    assert profiles.count() == 2000 and profiles.select("profile").distinct().count() == 3
